@@ -13,10 +13,8 @@ export_lines AS (
   WHERE file_name LIKE '%.csv' AND strpos(file_name, '/') = 0
 )"""
 
-# Lines of recordings, with parsed pupils and the counted flag.
-RECORDING_LINES = (
-    EXPORT_LINES
-    + """,
+# Lines of recordings, with parsed pupils and the counted flag (after EXPORT_LINES).
+RECORDING_BODY = """
 rec AS (
   SELECT participant, recording, file_name, line_no, movement_type,
          CASE WHEN isnan(gaze_duration) THEN NULL ELSE gaze_duration END AS gaze_duration,
@@ -43,7 +41,8 @@ starts AS (
   FROM ordered
   WHERE movement_type = 'Fixation' AND coalesce(prev_type, '') <> 'Fixation'
 )"""
-)
+
+RECORDING_LINES = EXPORT_LINES + "," + RECORDING_BODY
 
 PUPIL_AGGS = """
   avg(dr) AS mean_diff_right, avg(dl) AS mean_diff_left,

@@ -27,6 +27,16 @@ def _norm(s: pd.Series) -> pd.Series:
     return s
 
 
+def _plain(v):
+    if isinstance(v, (np.ndarray, list, tuple)):
+        return [_plain(i) for i in v]
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, np.generic):
+        return v.item()
+    return v
+
+
 def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], tol: float = 1e-9):
     """Same rows (by key) and the same values; doubles within a relative tolerance."""
     assert sorted(actual.columns) == sorted(expected.columns), (
@@ -45,9 +55,7 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], to
             ok = np.isclose(xv, yv, rtol=tol, atol=tol, equal_nan=True)
             assert ok.all(), (c, a[~ok].head(), e[~ok].head())
         else:
-            xs = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in x]
-            ys = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in y]
-            xs = [list(v) if isinstance(v, np.ndarray) else v for v in xs]
-            ys = [list(v) if isinstance(v, np.ndarray) else v for v in ys]
+            xs = [_plain(v) for v in x]
+            ys = [_plain(v) for v in y]
             bad = [i for i, (p, q) in enumerate(zip(xs, ys)) if p != q]
             assert not bad, (c, [(xs[i], ys[i]) for i in bad[:5]])
