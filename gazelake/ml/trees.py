@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 MAX_DEPTH = 30
 MAX_BINS = 256
+# Memory for node statistics per iteration: more nodes are split per pass.
+MAX_MEMORY_MB = 1024
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
@@ -53,7 +55,8 @@ class MLlibClassifier:
 
     def _estimator(self):
         common = dict(featuresCol="features", labelCol="label_index", predictionCol="prediction_index",
-                      maxDepth=MAX_DEPTH, maxBins=MAX_BINS, impurity="gini", seed=self.seed)
+                      maxDepth=MAX_DEPTH, maxBins=MAX_BINS, impurity="gini", seed=self.seed,
+                      maxMemoryInMB=MAX_MEMORY_MB)
         if self.kind == "decision_tree":
             return DecisionTreeClassifier(**common)
         if self.kind == "random_forest":
@@ -86,7 +89,8 @@ class MLlibRegressor:
         self.kind, self.features, self.label, self.seed = kind, list(features), label, seed
 
     def _estimator(self):
-        common = dict(featuresCol="features", labelCol="_target", predictionCol="_pred", seed=self.seed)
+        common = dict(featuresCol="features", labelCol="_target", predictionCol="_pred", seed=self.seed,
+                      maxMemoryInMB=MAX_MEMORY_MB)
         if self.kind == "decision_tree":
             return DecisionTreeRegressor(maxDepth=MAX_DEPTH, maxBins=MAX_BINS, **common)
         if self.kind == "random_forest":

@@ -10,12 +10,17 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Independent model fits submitted at once from driver threads.
+DEFAULT_PARALLELISM = 4
+
+
 def accuracy(df: DataFrame, label: str, prediction: str = "prediction", by: str | None = "fold") -> DataFrame:
     """Share of rows whose prediction equals the label, per ``by``."""
     g = df.groupBy(by) if by else df.groupBy()
@@ -34,13 +39,28 @@ def regression_error(df: DataFrame, label: str, prediction: str = "prediction",
     )
 
 
-def cross_val_predict(df: DataFrame, fit: Callable[[DataFrame], object], fold_col: str = "fold") -> DataFrame:
-    """Held-out predictions: for each fold, a model fitted without it predicts its rows."""
+def parallel_map(fn: Callable, items: list, parallelism: int = DEFAULT_PARALLELISM) -> list:
+    """Apply ``fn`` to each item from driver threads, so independent fits run as concurrent jobs."""
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
+def cross_val_predict(
+    df: DataFrame,
+    fit: Callable[[DataFrame], object],
+    fold_col: str = "fold",
+    parallelism: int = DEFAULT_PARALLELISM,
+) -> DataFrame:
+    """Held-out predictions: for each fold, a model fitted without it predicts its rows.
+
+    The fold fits are independent, so they are submitted from several driver
+    threads and Spark schedules their jobs side by side.
+    """
     folds = sorted(r[0] for r in df.select(fold_col).distinct().collect())
-    parts = []
-    for f in folds:
-        model = fit(df.filter(F.col(fold_col) != f))
-        parts.append(model.transform(df.filter(F.col(fold_col) == f)))
+    models = parallel_map(lambda f: fit(df.filter(F.col(fold_col) != f)), folds, parallelism)
+    parts = [m.transform(df.filter(F.col(fold_col) == f)) for f, m in zip(folds, models)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

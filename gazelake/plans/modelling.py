@@ -23,6 +23,7 @@ from gazelake.ml.validation import (
     BAYESIAN_RIDGE_GRID,
     accuracy,
     cross_val_predict,
+    parallel_map,
     regression_error,
     sample_grid,
 )
@@ -119,11 +120,13 @@ def sweep(split: DataFrame, ranking: DataFrame, ks=SWEEP_KS) -> DataFrame:
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     classes = ScoreClasses(train, TARGET)
-    out = []
-    for k in ks:
+
+    def score(k: int):
         fitted = _classifier("random_forest", order[:k]).fit(train, classes)
         err = regression_error(fitted.transform(test), TARGET, by=None).first()
-        out.append((k, float(err["rmse"])))
+        return (k, float(err["rmse"]))
+
+    out = parallel_map(score, list(ks))
     return split.sparkSession.createDataFrame(out, "k int, rmse double")
 
 
