@@ -246,3 +246,47 @@ def fixation_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saccade_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return saccade_transition_counts_from_lines(read_gaze_lines(spark, data_dir))
+
+
+def approx_pupil_change_quantiles_from_lines(
+    lines: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE, accuracy: int = 10_000
+) -> DataFrame:
+    """Per cohort and eye: exact step count and approximate quartiles and 90th percentile.
+
+    ``percentile_approx`` keeps a mergeable sketch per group, so the quantiles
+    come out of one map-side-combined aggregation; its rank error is at most
+    ``n / accuracy``.
+    """
+    from gazelake.functions.columns import cohort_of
+
+    steps = pupil_change_series_from_lines(lines, chunk_size)
+    long = steps.select(
+        cohort_of(F.col("file_name")).alias("cohort"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("right").alias("eye"), F.col("diff_right").alias("step")),
+                F.struct(F.lit("left").alias("eye"), F.col("diff_left").alias("step")),
+            )
+        ).alias("e"),
+    ).select("cohort", "e.eye", "e.step")
+    q = F.percentile_approx(
+        F.col("step"), F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.9)]), accuracy
+    )
+    return (
+        long.filter(F.col("step").isNotNull())
+        .groupBy("cohort", "eye")
+        .agg(F.count(F.lit(1)).cast("long").alias("n"), q.alias("q"))
+        .select(
+            "cohort",
+            "eye",
+            "n",
+            F.col("q")[0].alias("q25"),
+            F.col("q")[1].alias("q50"),
+            F.col("q")[2].alias("q75"),
+            F.col("q")[3].alias("q90"),
+        )
+    )
+
+
+def approx_pupil_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_pupil_change_quantiles_from_lines(read_gaze_lines(spark, data_dir))
