@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +34,18 @@ def contiguous_fold(position: Column, n: int, k: int) -> Column:
 def kfold_assign(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """Unshuffled contiguous folds 0..k-1 over rows sorted by ``order``."""
     n = df.count()
-    if k < 2 or n < k:
-        raise ValueError(f"cannot split {n} rows into {k} folds")
+    if k < 2:
+        raise ValueError("k-fold needs at least two folds")
     pos = dense_position(df, order)
     return pos.withColumn("fold", contiguous_fold(F.col("position") - 1, n, k)).drop("position")
 
 
 def group_kfold_assign(df: DataFrame, group: str, k: int) -> DataFrame:
-    """Contiguous folds over the distinct ``group`` values in ascending order."""
+    """Contiguous folds over the distinct ``group`` values in ascending order.
+
+    With fewer groups than folds, the last folds stay empty.
+    """
     groups = df.select(group).distinct()
-    m = groups.count()
-    if k < 2 or m < k:
-        raise ValueError(f"cannot split {m} groups into {k} folds")
     gf = kfold_assign(groups, [group], k)
     return df.join(gf, group, "inner")
 
@@ -129,7 +130,7 @@ def stratified_split(
     """
     counts = {r[label]: r["c"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect()}
     n = sum(counts.values())
-    t = math.ceil(test_size * n)
+    t = math.ceil(Fraction(str(test_size)) * n)
     n_train = n - t
     if any(c < 2 for c in counts.values()):
         raise ValueError("a label has only one row; cannot stratify")

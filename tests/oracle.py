@@ -28,7 +28,11 @@ def _norm(s: pd.Series) -> pd.Series:
 
 
 def _plain(v):
-    if isinstance(v, (np.ndarray, list, tuple)):
+    if v is np.ma.masked:
+        return None
+    if isinstance(v, np.ndarray):
+        return _plain(v.tolist())
+    if isinstance(v, (list, tuple)):
         return [_plain(i) for i in v]
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
         return None
