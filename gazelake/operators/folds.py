@@ -145,3 +145,23 @@ def stratified_split(
     return ranked.withColumn(
         "split", F.when(F.col("_gz_r") <= quota, F.lit("train")).otherwise(F.lit("test"))
     ).drop("_gz_h", "_gz_r")
+
+
+def shuffled_split(
+    df: DataFrame,
+    ids: Sequence[str],
+    test_size: float = 0.3,
+    seed: int = 10,
+) -> DataFrame:
+    """Add ``split``: exactly ceil(test_size * n) rows in 'test', chosen by a seeded hash of ``ids``.
+
+    The unstratified counterpart of :func:`stratified_split`, for inputs where
+    some label has too few rows to be shared between the sides.
+    """
+    n = df.count()
+    t = math.ceil(Fraction(str(test_size)) * n)
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ids])
+    ranked = dense_position(df.withColumn("_gz_h", h), ["_gz_h", *ids], name="_gz_r")
+    return ranked.withColumn(
+        "split", F.when(F.col("_gz_r") <= n - t, F.lit("train")).otherwise(F.lit("test"))
+    ).drop("_gz_h", "_gz_r")

@@ -27,7 +27,7 @@ from gazelake.ml.validation import (
     regression_error,
     sample_grid,
 )
-from gazelake.operators.folds import kfold_assign, stratified_kfold_assign
+from gazelake.operators.folds import kfold_assign, shuffled_split, stratified_kfold_assign
 from gazelake.operators.stats import box_stats, pick_best, score_summary
 from gazelake.plans.training import baseline_predictions, holdout_split, load_training_table
 from gazelake.schema import FEATURE_COLUMNS, RECORDING_KEYS, TARGET
@@ -86,10 +86,14 @@ def regressor_fold_scores(folds: DataFrame, kind: str, features=FEATURE_COLUMNS)
 
 def _all_regressor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = _kfolds(_training(spark, data_dir), 5)
-    out = None
-    for kind in REGRESSORS:
-        s = regressor_fold_scores(folds, kind).withColumn("model", F.lit(kind))
-        out = s if out is None else out.unionByName(s)
+    # The five models are independent: fit them side by side.
+    parts = parallel_map(
+        lambda kind: regressor_fold_scores(folds, kind).withColumn("model", F.lit(kind)).persist(),
+        REGRESSORS,
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
@@ -186,10 +190,13 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("accuracy").alias("mean_accuracy"),
         F.lit(0.0).alias("std_accuracy"),
     )
-    scores = None
-    for kind in CLASSIFIERS:
-        s = classifier_fold_scores(folds, kind).withColumn("model", F.lit(kind))
-        scores = s if scores is None else scores.unionByName(s)
+    parts = parallel_map(
+        lambda kind: classifier_fold_scores(folds, kind).withColumn("model", F.lit(kind)).persist(),
+        CLASSIFIERS,
+    )
+    scores = parts[0]
+    for p in parts[1:]:
+        scores = scores.unionByName(p)
     summary = score_summary(scores, "model", "accuracy", "accuracy")
     order = F.when(F.col("model") == "extra_trees", 0).when(F.col("model") == "decision_tree", 1).otherwise(2)
     trees = pick_best(summary.withColumn("_o", order), "mean_accuracy", "_o", highest=True).drop("_o")
@@ -325,16 +332,22 @@ def empathy_model_end_to_end(spark: SparkSession, data_dir: str, model_path: str
     training = _training(spark, data_dir)
     split = holdout_split(training).persist()
     train_rows = split.filter(F.col("split") == "train").drop("split").persist()
-    inner = holdout_split(train_rows, seed=11).persist()
+    try:
+        inner = holdout_split(train_rows, seed=11).persist()
+    except ValueError:
+        # Some score has a single training row: the validation split cannot be
+        # stratified, so it is drawn without stratification.
+        inner = shuffled_split(train_rows, RECORDING_KEYS, seed=11).persist()
     ranking = feature_ranking(train_rows, inner)
     chosen = choose_features(sweep(inner, ranking), ranking)
     names = [r["feature"] for r in chosen.orderBy("rank").collect()]
 
     folds = kfold_assign(train_rows, RECORDING_KEYS, 5).persist()
-    report = []
-    for kind in REGRESSORS:
+    def compare(kind: str):
         s = regressor_fold_scores(folds, kind, names).agg(F.avg("rmse"), F.stddev_pop("rmse")).first()
-        report.append(("compare", kind, "mean_rmse", float(s[0])))
+        return ("compare", kind, "mean_rmse", float(s[0]))
+
+    report = parallel_map(compare, REGRESSORS)
     per_fold = moments_by(kfold_assign(train_rows, RECORDING_KEYS, 10), names, TARGET, by="fold")
     cands = []
     for params in sample_grid(BAYESIAN_RIDGE_GRID, 10, SEARCH_SEED):
