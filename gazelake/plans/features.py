@@ -30,6 +30,7 @@ from gazelake.functions.columns import (
 )
 from gazelake.operators.sequence import DEFAULT_CHUNK_SIZE, ordered_context
 from gazelake.schema import FEATURE_COLUMNS, RECORDING_KEYS
+from gazelake.session import scratch_path
 from gazelake.sources.landing import export_lines, read_gaze_lines
 
 FIXATION = "Fixation"
@@ -223,9 +224,22 @@ def saccade_transition_counts_from_lines(
 # Jobs over a data folder holding the landing tables.
 
 
-def recording_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship job: export lines to 15 features per recording."""
-    return recording_features_from_lines(read_gaze_lines(spark, data_dir))
+def write_feature_table(feats: DataFrame, path: str, buckets: int = 0) -> None:
+    """Write the feature table, keyed and sorted by (participant, recording).
+
+    Rows are hash-partitioned on the key (``buckets`` files, or the session's
+    shuffle partitions when 0) and sorted within each file, so readers that
+    filter or join on the key prune row groups.
+    """
+    parts = feats.repartition(buckets, *RECORDING_KEYS) if buckets else feats.repartition(*RECORDING_KEYS)
+    parts.sortWithinPartitions(*RECORDING_KEYS).write.mode("overwrite").parquet(path)
+
+
+def recording_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Flagship job: export lines to 15 features per recording, written as the feature table."""
+    path = out_path or scratch_path(spark, "features")
+    write_feature_table(recording_features_from_lines(read_gaze_lines(spark, data_dir)), path)
+    return spark.read.parquet(path).select(*RECORDING_KEYS, *FEATURE_COLUMNS)
 
 
 def pupil_change_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ from gazelake.streaming.store import _exists
 TOLERANCE = 1e-9
 
 
+def _utc_day(ts: Column) -> Column:
+    """Days since 1970-01-01 of an instant, in UTC."""
+    return F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("long")
+
+
 def _day_id(d: dt.date) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
@@ -39,8 +44,10 @@ class DailyFeatureTable:
 
     def arrival_days(self) -> list[dt.date]:
         # One row per calendar day: bounded by the calendar, not the data.
-        rows = self.lines.select(F.to_date("received_at").alias("d")).distinct().collect()
-        return sorted(r["d"] for r in rows if r["d"] is not None)
+        # Days are UTC days counted from the epoch, whatever the session time zone.
+        rows = self.lines.select(_utc_day(F.col("received_at")).alias("d")).distinct().collect()
+        epoch = dt.date(1970, 1, 1)
+        return sorted(epoch + dt.timedelta(days=int(r["d"])) for r in rows if r["d"] is not None)
 
     def _marker(self, d: dt.date) -> str:
         return f"{self.root}/_done/day={_day_id(d)}"
@@ -63,13 +70,12 @@ class DailyFeatureTable:
         return v.join(latest, [*RECORDING_KEYS, "day"], "left_semi")
 
     def run_day(self, d: dt.date) -> None:
-        day_start = F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp")
-        day_end = F.lit(dt.datetime.combine(d + dt.timedelta(days=1), dt.time())).cast("timestamp")
+        day_no = (d - dt.date(1970, 1, 1)).days
+        day_end = F.timestamp_seconds(F.lit((day_no + 1) * 86400))
         ex = self.lines.filter(is_export_file(F.col("file_name")))
         touched = (
             ex.filter(
-                (F.col("received_at") >= day_start)
-                & (F.col("received_at") < day_end)
+                (_utc_day(F.col("received_at")) == day_no)
                 & F.col("participant").isNotNull()
                 & F.col("recording").isNotNull()
             )
@@ -88,7 +94,7 @@ class DailyFeatureTable:
             for c in FEATURE_COLUMNS:
                 same = same & _same(F.col(c).cast("double"), F.col(f"_p_{c}").cast("double"))
             changed = j.filter(F.col("_had").isNull() | ~same).select(*RECORDING_KEYS, *FEATURE_COLUMNS)
-        out = changed.withColumns({"batch_day": F.lit(d).cast("date")})
+        out = changed.withColumns({"batch_day": F.date_from_unix_date(F.lit(day_no))})
         out.write.mode("overwrite").parquet(f"{self.root}/table/day={_day_id(d)}")
         self.spark.createDataFrame([(_day_id(d),)], "day int").write.mode("overwrite").parquet(self._marker(d))
 
