@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,8 +106,6 @@ def feature_ranking(training: DataFrame, split: DataFrame) -> DataFrame:
     model = fitted.model
     imp = model.featureImportances.toArray()
     per_tree = [t.featureImportances.toArray() for t in model.trees]
-    import numpy as np
-
     std = np.std(np.array(per_tree), axis=0) if per_tree else np.zeros(len(FEATURE_COLUMNS))
     rows = sorted(
         ((FEATURE_COLUMNS[i], float(imp[i]), float(std[i])) for i in range(len(FEATURE_COLUMNS))),

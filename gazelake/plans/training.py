@@ -22,6 +22,7 @@ from gazelake.operators.folds import (
     stratified_kfold_assign,
     stratified_split,
 )
+from gazelake.operators.ranking import dense_position
 from gazelake.operators.stats import apply_standardizer, correlation_matrix, fit_standardizer
 from gazelake.plans.features import recording_features_from_lines
 from gazelake.plans.labels import latest_post_scores
@@ -109,8 +110,6 @@ def training_table_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     The i-th participant in ascending name order receives the scores of the
     i-th post-wave form in submission order. Unmatched positions are left out.
     """
-    from gazelake.operators.ranking import dense_position
-
     feats = recording_features_from_lines(read_gaze_lines(spark, data_dir))
     parts = dense_position(feats.select("participant").distinct(), ["participant"], name="pos")
     forms = read_questionnaire(spark, data_dir).dropDuplicates().filter(F.col("wave") == "post")
@@ -168,12 +167,11 @@ def grouped_stratified_kfold_assignment(spark: SparkSession, data_dir: str) -> D
 
 def standardize_on_train_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled features scaled with means and deviations of the training split only."""
-    lines = read_gaze_lines(spark, data_dir)
     forms = read_questionnaire(spark, data_dir)
-    raw = labelled_features(recording_features_from_lines(lines), forms)
-    split = holdout_split(training_table_from(recording_features_from_lines(lines), forms)).select(
-        *RECORDING_KEYS, "split"
-    )
+    # The features feed both the split (via the training table) and the scaling.
+    feats = recording_features_from_lines(read_gaze_lines(spark, data_dir)).persist()
+    raw = labelled_features(feats, forms)
+    split = holdout_split(training_table_from(feats, forms)).select(*RECORDING_KEYS, "split")
     filled = filled_features(raw).join(split, RECORDING_KEYS).persist()
     params = fit_standardizer(filled, FEATURE_COLUMNS, fit_on=F.col("split") == "train")
     return apply_standardizer(filled, params).select(

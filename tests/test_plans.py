@@ -22,6 +22,10 @@ def test_feature_plan_stays_in_the_jvm_and_never_funnels_lines(spark, sf_small):
     assert "SinglePartition" not in plan
     # Lines are shuffled by chunk of a recording, not by recording alone.
     assert "hashpartitioning(participant" in plan and "_gz_chunk" in plan
+    # The scan reads only the columns the features use, and receives the filters.
+    scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln]
+    assert scans and all("event_value" not in ln and "gaze_x" not in ln for ln in scans)
+    assert all("PushedFilters: [IsNotNull(file_name)" in ln for ln in scans)
 
 
 def test_global_order_funnels_only_chunk_summaries(spark, sf_small):
