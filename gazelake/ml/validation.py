@@ -9,6 +9,7 @@ through the driver row by row.
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -39,12 +40,27 @@ def regression_error(df: DataFrame, label: str, prediction: str = "prediction",
     )
 
 
+_inside = threading.local()
+
+
 def parallel_map(fn: Callable, items: list, parallelism: int = DEFAULT_PARALLELISM) -> list:
-    """Apply ``fn`` to each item from driver threads, so independent fits run as concurrent jobs."""
-    if parallelism <= 1 or len(items) <= 1:
+    """Apply ``fn`` to each item from driver threads, so independent fits run as concurrent jobs.
+
+    Calls nested inside another ``parallel_map`` run sequentially, which keeps
+    the number of concurrent fits at ``parallelism``.
+    """
+    if parallelism <= 1 or len(items) <= 1 or getattr(_inside, "active", False):
         return [fn(i) for i in items]
+
+    def run(item):
+        _inside.active = True
+        try:
+            return fn(item)
+        finally:
+            _inside.active = False
+
     with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
-        return list(pool.map(fn, items))
+        return list(pool.map(run, items))
 
 
 def cross_val_predict(

@@ -23,6 +23,7 @@ from gazelake.ml.linear import BayesianRidge, LeastSquares, fold_errors_from_mom
 from gazelake.ml.trees import MLlibClassifier, MLlibRegressor, ScoreClasses
 from gazelake.ml.validation import (
     BAYESIAN_RIDGE_GRID,
+    DEFAULT_PARALLELISM,
     accuracy,
     cross_val_predict,
     parallel_map,
@@ -86,17 +87,49 @@ def regressor_fold_scores(folds: DataFrame, kind: str, features=FEATURE_COLUMNS)
     return regression_error(preds, TARGET).select(F.col("fold").cast("int"), "test_rows", "rmse")
 
 
-def _all_regressor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    folds = _kfolds(_training(spark, data_dir), 5)
-    # The five models are independent: fit them side by side.
-    parts = parallel_map(
-        lambda kind: regressor_fold_scores(folds, kind).withColumn("model", F.lit(kind)).persist(),
-        REGRESSORS,
-    )
+# Slowest fits first, so the pool is not left waiting on a late boosting run.
+_FIT_ORDER = ["gradient_boosting", "random_forest", "decision_tree"]
+
+
+def all_regressor_fold_scores(folds: DataFrame, kinds=REGRESSORS, features=FEATURE_COLUMNS) -> DataFrame:
+    """(model, fold, test_rows, rmse) for several regressors over the same folds.
+
+    Linear models come from per-fold moments. Every (tree model, fold) fit is
+    one task of a single pool of driver threads, longest first, so the number
+    of concurrent fits stays bounded and boosting's sequential stages overlap
+    with everything else.
+    """
+    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
+    tree_kinds = [k for k in _FIT_ORDER if k in kinds]
+    tasks = [(k, f) for k in tree_kinds for f in fold_ids]
+
+    def fit(task):
+        kind, f = task
+        model = MLlibRegressor(kind, features, TARGET, seed=0).fit(folds.filter(F.col("fold") != f))
+        return model.transform(folds.filter(F.col("fold") == f)).withColumn("model", F.lit(kind))
+
+    preds = parallel_map(fit, tasks, parallelism=2 * DEFAULT_PARALLELISM)
+    parts = []
+    if preds:
+        union = preds[0]
+        for p in preds[1:]:
+            union = union.unionByName(p)
+        err = union.groupBy("model", "fold").agg(
+            F.count(F.lit(1)).cast("long").alias("test_rows"),
+            F.sqrt(F.avg(F.pow(F.col(TARGET) - F.col("prediction"), 2))).alias("rmse"),
+        )
+        parts.append(err.select("model", F.col("fold").cast("int"), "test_rows", "rmse"))
+    for kind in kinds:
+        if kind not in tree_kinds:
+            parts.append(regressor_fold_scores(folds, kind, features).withColumn("model", F.lit(kind)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select("model", "fold", "test_rows", "rmse")
+
+
+def _all_regressor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return all_regressor_fold_scores(_kfolds(_training(spark, data_dir), 5)).persist()
 
 
 def feature_ranking(training: DataFrame, split: DataFrame) -> DataFrame:
@@ -343,11 +376,14 @@ def empathy_model_end_to_end(spark: SparkSession, data_dir: str, model_path: str
     names = [r["feature"] for r in chosen.orderBy("rank").collect()]
 
     folds = kfold_assign(train_rows, RECORDING_KEYS, 5).persist()
-    def compare(kind: str):
-        s = regressor_fold_scores(folds, kind, names).agg(F.avg("rmse"), F.stddev_pop("rmse")).first()
-        return ("compare", kind, "mean_rmse", float(s[0]))
-
-    report = parallel_map(compare, REGRESSORS)
+    means = {
+        r["model"]: float(r["m"])
+        for r in all_regressor_fold_scores(folds, REGRESSORS, names)
+        .groupBy("model")
+        .agg(F.avg("rmse").alias("m"))
+        .collect()
+    }
+    report = [("compare", kind, "mean_rmse", means[kind]) for kind in REGRESSORS]
     per_fold = moments_by(kfold_assign(train_rows, RECORDING_KEYS, 10), names, TARGET, by="fold")
     cands = []
     for params in sample_grid(BAYESIAN_RIDGE_GRID, 10, SEARCH_SEED):
