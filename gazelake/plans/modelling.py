@@ -74,6 +74,35 @@ def classifier_fold_scores(folds: DataFrame, kind: str) -> DataFrame:
     return accuracy(preds, TARGET).select(F.col("fold").cast("int"), "test_rows", "accuracy")
 
 
+def all_classifier_fold_scores(folds: DataFrame, kinds=CLASSIFIERS) -> DataFrame:
+    """(model, fold, test_rows, accuracy) for several classifiers over the same folds.
+
+    Every (model, fold) fit is one task of a single bounded pool of driver
+    threads, so fits of different models overlap without nesting pools.
+    """
+    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
+    tasks = [(k, f) for k in kinds for f in fold_ids]
+
+    def fit(task):
+        kind, f = task
+        est = _classifier(kind)
+        if kind == "extra_trees":
+            est.seed = est.seed + int(f)
+        model = est.fit(folds.filter(F.col("fold") != f))
+        return model.transform(folds.filter(F.col("fold") == f)).select(
+            F.lit(kind).alias("model"), "fold", TARGET, "prediction"
+        )
+
+    preds = parallel_map(fit, tasks, parallelism=2 * DEFAULT_PARALLELISM)
+    union = preds[0]
+    for p in preds[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("model", "fold").agg(
+        F.count(F.lit(1)).cast("long").alias("test_rows"),
+        F.avg((F.col("prediction") == F.col(TARGET)).cast("double")).alias("accuracy"),
+    ).select("model", F.col("fold").cast("int"), "test_rows", "accuracy")
+
+
 def regressor_fold_scores(folds: DataFrame, kind: str, features=FEATURE_COLUMNS) -> DataFrame:
     """(fold, test_rows, rmse) of one regressor over the contiguous folds."""
     spark = folds.sparkSession
@@ -223,13 +252,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("accuracy").alias("mean_accuracy"),
         F.lit(0.0).alias("std_accuracy"),
     )
-    parts = parallel_map(
-        lambda kind: classifier_fold_scores(folds, kind).withColumn("model", F.lit(kind)).persist(),
-        CLASSIFIERS,
-    )
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
+    scores = all_classifier_fold_scores(folds, CLASSIFIERS)
     summary = score_summary(scores, "model", "accuracy", "accuracy")
     order = F.when(F.col("model") == "extra_trees", 0).when(F.col("model") == "decision_tree", 1).otherwise(2)
     trees = pick_best(summary.withColumn("_o", order), "mean_accuracy", "_o", highest=True).drop("_o")
