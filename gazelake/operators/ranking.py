@@ -2,20 +2,21 @@
 
 ``Window.orderBy(...)`` without a partition moves every row to one task. Here
 rows are range-partitioned by ``(groups..., order...)`` and sorted within each
-partition; each partition then counts its rows per group, a window over those
-counts (one row per partition and group) gives each partition's starting
-offset, and the offsets are joined back. Every step is distributed; the only
-unpartitioned window runs over the tiny count table.
+partition. The ranked rows are written once below the checkpoint folder; each
+partition's rows are counted per group, a window over those counts (one row per
+partition and group) gives each partition's starting offset, and the offsets are
+joined back. The only unpartitioned window runs over the small count table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazelake.session import written_once
+
 
 def dense_position(
     df: DataFrame,
@@ -26,16 +27,16 @@ def dense_position(
     """Add ``name``: the 1-based position of each row within its group, by ``order``.
 
     The order should be a total order (unique within a group); ties are broken
-    by the sort's arbitrary placement.
+    by the sort's arbitrary placement, which stays fixed once written.
     """
     groups = list(groups)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     keyed = [F.col(g) for g in groups] + cols
-    ranked = (
+    ranked = written_once(
         df.repartitionByRange(*keyed)
         .sortWithinPartitions(*keyed)
-        .withColumns({"_gz_part": F.spark_partition_id(), "_gz_id": F.monotonically_increasing_id()})
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .withColumns({"_gz_part": F.spark_partition_id(), "_gz_id": F.monotonically_increasing_id()}),
+        "ranked",
     )
     counts = ranked.groupBy("_gz_part", *groups).agg(
         F.count(F.lit(1)).alias("_gz_n"), F.min("_gz_id").alias("_gz_first")
