@@ -18,7 +18,7 @@ TEST_TOKEN = "letter"
 NO_READING = "0.00"
 
 # A decimal number as pupil text: optional leading '-', digits, at most one '.'.
-DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Fixation duration periods: short up to 150 ms, long from 900 ms, else medium.
 SHORT_MAX_MS = 150.0

@@ -16,12 +16,16 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazelake.session import written_once
+
 MAX_DEPTH = 30
 MAX_BINS = 256
+# Learning rate of each boosting stage.
+RATE = 0.1
 # Memory for node statistics per iteration: more nodes are split per pass.
 MAX_MEMORY_MB = 1024
 
@@ -39,7 +43,10 @@ class ScoreClasses:
 
     def index(self, df: DataFrame, out: str = "label_index") -> DataFrame:
         arr = F.array(*[F.lit(float(v)) for v in self.values])
-        return df.withColumn(out, (F.array_position(arr, F.col(self.label).cast("double")) - 1).cast("double"))
+        index = (F.array_position(arr, F.col(self.label).cast("double")) - 1).cast("double")
+        # Without the number of classes, MLlib counts them itself and stops above 100.
+        classes = {"ml_attr": {"type": "nominal", "name": out, "num_vals": len(self.values)}}
+        return df.withColumn(out, index.alias(out, metadata=classes))
 
     def value(self, index_col: str = "prediction_index") -> F.Column:
         arr = F.array(*[F.lit(float(v)) for v in self.values])
@@ -85,8 +92,9 @@ class FittedClassifier:
 class MLlibRegressor:
     """Tree regressors: one deep tree, a bagged forest, or gradient-boosted depth-3 trees."""
 
-    def __init__(self, kind: str, features: Sequence[str], label: str, seed: int = 0):
+    def __init__(self, kind: str, features: Sequence[str], label: str, seed: int = 0, stages: int = 100):
         self.kind, self.features, self.label, self.seed = kind, list(features), label, seed
+        self.stages = stages
 
     def _estimator(self):
         common = dict(featuresCol="features", labelCol="_target", predictionCol="_pred", seed=self.seed,
@@ -97,22 +105,37 @@ class MLlibRegressor:
             return RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", bootstrap=True,
                                          maxDepth=MAX_DEPTH, maxBins=MAX_BINS, **common)
         if self.kind == "gradient_boosting":
-            return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=MAX_BINS, **common)
+            return DecisionTreeRegressor(maxDepth=3, maxBins=MAX_BINS, **common)
         raise ValueError(self.kind)
 
     def fit(self, train: DataFrame):
-        # Boosting starts from the mean label: fit on the residual from the mean.
-        offset = 0.0
+        data = assemble(train, self.features)
         if self.kind == "gradient_boosting":
-            offset = float(train.agg(F.avg(self.label)).first()[0])
-        data = assemble(train, self.features).withColumn("_target", F.col(self.label) - F.lit(offset))
-        return FittedRegressor(self._estimator().fit(data), self.features, offset)
+            return self._boosted(data)
+        return FittedRegressor([self._estimator().fit(data.withColumn("_target", F.col(self.label)))], self.features)
+
+    def _boosted(self, data: DataFrame) -> FittedRegressor:
+        """Start from the mean label; each stage adds ``RATE`` times a tree fitted to what is left."""
+        data = data.select("features", F.col(self.label).cast("double").alias("_label"))
+        start, trees = float(data.agg(F.avg("_label")).first()[0]), []
+        data = data.withColumn("_target", F.col("_label") - F.lit(start))
+        for stage in range(self.stages):
+            if stage % 10 == 0:
+                data = written_once(data, "boosting")
+            trees.append(self._estimator().fit(data))
+            left = F.col("_target") - RATE * F.col("_pred")
+            data = trees[-1].transform(data).select("features", "_label", left.alias("_target"))
+        return FittedRegressor(trees, self.features, start, RATE)
 
 
 class FittedRegressor:
-    def __init__(self, model, features: list, offset: float):
-        self.model, self.features, self.offset = model, features, offset
+    """Adds up ``rate`` times each model's prediction, from ``start`` on."""
+
+    def __init__(self, models: list, features: list, start: float = 0.0, rate: float = 1.0):
+        self.models, self.features, self.start, self.rate = models, features, start, rate
 
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        scored = self.model.transform(assemble(df, self.features))
-        return scored.withColumn(out, F.col("_pred") + F.lit(self.offset)).drop("features", "_pred")
+        scored = assemble(df, self.features).withColumn(out, F.lit(self.start))
+        for model in self.models:
+            scored = model.transform(scored).withColumn(out, F.col(out) + self.rate * F.col("_pred")).drop("_pred")
+        return scored.drop("features")

@@ -25,10 +25,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazelake.session import written_once
+
 # Lines per chunk. A chunk is processed by one task, so this bounds the work of
 # the largest window task no matter how long a recording grows.
 DEFAULT_CHUNK_SIZE = 1 << 18
@@ -54,7 +55,6 @@ def ordered_context(
     with_seq: bool = False,
     dedupe: bool = True,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
-    persist: bool = True,
 ) -> DataFrame:
     """Add sequence context to every line.
 
@@ -134,10 +134,9 @@ def ordered_context(
         sums.append(F.min_by(F.col("_gz_payload"), F.col(minor)).alias("_gz_first_payload"))
 
     # The lines feed two branches: the chunk summaries and the final join.
-    # Persisting them (spilling to disk as needed) keeps the lines to one scan
-    # and one shuffle; lost blocks are recomputed from lineage.
-    if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Writing them once keeps the lines to one scan and one shuffle; nothing stays
+    # cached that a later run over a grown folder could pick up.
+    df = written_once(df, "sequence")
 
     # One summary row per chunk, then carries across chunk edges.
     summary = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_gz_lines"), *sums)

@@ -33,64 +33,25 @@ def standardize(df: DataFrame, cols: Sequence[str], fit_on: Column | None = None
     return apply_standardizer(df, fit_standardizer(df, cols, fit_on))
 
 
-def _pair_stats(cols: list[str]):
-    """Per-partition function: centred co-moments of every ordered pair on complete rows."""
-
-    def fn(batches):
-        import numpy as np
-        import pandas as pd
-
-        parts = [b[cols].to_numpy(dtype=float) for b in batches]
-        x = np.concatenate(parts) if parts else np.empty((0, len(cols)))
-        rows = []
-        for i, a in enumerate(cols):
-            for j, b in enumerate(cols):
-                ok = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
-                n = int(ok.sum())
-                if n == 0:
-                    continue
-                xa, xb = x[ok, i], x[ok, j]
-                ma, mb = xa.mean(), xb.mean()
-                da, db = xa - ma, xb - mb
-                rows.append((a, b, n, ma, mb, float(da @ da), float(db @ db), float(da @ db)))
-        yield pd.DataFrame(rows, columns=["col_a", "col_b", "n", "ma", "mb", "saa", "sbb", "sab"])
-
-    return fn
-
-
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols``, over rows where both are non-null.
 
-    Each partition computes centred co-moments of all pairs with numpy; one
-    small aggregation merges them (parallel-variance combination), so the
-    rows are read once whatever the number of columns. r is null with fewer
-    than two complete rows or a zero variance. Returns ``(col_a, col_b, r)``,
-    one row per ordered pair.
+    Each row gives its complete pairs, which one aggregation with partial sums turns into
+    moments. r is null with fewer than two complete rows or a zero variance. Returns
+    ``(col_a, col_b, r)``, one row per ordered pair.
     """
-    cols = list(cols)
-    src = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    schema = "col_a string, col_b string, n long, ma double, mb double, saa double, sbb double, sab double"
-    part = src.mapInPandas(_pair_stats(cols), schema)
-    tot = part.groupBy("col_a", "col_b").agg(
-        F.sum("n").alias("tot_n"),
-        (F.sum(F.col("n") * F.col("ma")) / F.sum("n")).alias("tot_ma"),
-        (F.sum(F.col("n") * F.col("mb")) / F.sum("n")).alias("tot_mb"),
-    )
-    j = part.join(tot, ["col_a", "col_b"])
-    da, db = F.col("ma") - F.col("tot_ma"), F.col("mb") - F.col("tot_mb")
-    m = j.groupBy("col_a", "col_b").agg(
-        F.first("tot_n").alias("tot_n"),
-        F.sum(F.col("saa") + F.col("n") * da * da).alias("m_aa"),
-        F.sum(F.col("sbb") + F.col("n") * db * db).alias("m_bb"),
-        F.sum(F.col("sab") + F.col("n") * da * db).alias("m_ab"),
-    )
-    val = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("m_ab") / F.sqrt(F.col("m_aa") * F.col("m_bb"))))
-    r = F.when((F.col("tot_n") >= 2) & (F.col("m_aa") > 0) & (F.col("m_bb") > 0), val)
-    pairs = df.sparkSession.createDataFrame(
-        [(a, b) for a in cols for b in cols], "col_a string, col_b string"
+    value = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in cols}
+    pairs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), value[a].alias("a"), value[b].alias("b")) for a in cols for b in cols]
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
+    m = df.select(F.inline(F.array(*pairs))).groupBy("col_a", "col_b").agg(
+        F.regr_sxx(b, a).alias("aa"), F.regr_syy(b, a).alias("bb"), F.regr_sxy(b, a).alias("ab"), F.count_if(both).alias("n")
     )
-    # Every ordered pair appears, also those without any complete row.
-    return pairs.join(m.select("col_a", "col_b", r.alias("r")), ["col_a", "col_b"], "left")
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("ab") / F.sqrt(F.col("aa") * F.col("bb"))))
+    # An empty table has no rows to group, but every pair appears.
+    every = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
+    r = F.when((F.col("n") >= 2) & (F.col("aa") > 0) & (F.col("bb") > 0), r)
+    return every.join(m.select("col_a", "col_b", r.alias("r")), ["col_a", "col_b"], "left")
 
 
 def score_summary(scores: DataFrame, by: str, value: str, prefix: str) -> DataFrame:

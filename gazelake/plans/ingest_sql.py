@@ -27,7 +27,7 @@ SELECT seq, file_name, line_no,
   CAST(nullif(replace(nullif(pupil_left, ''), ',', '.'), '0.00') AS DOUBLE) AS pupil_left,
   CAST(nullif(replace(nullif(pupil_right, ''), ',', '.'), '0.00') AS DOUBLE) AS pupil_right,
   movement_type,
-  CASE WHEN isnan(gaze_duration) THEN NULL ELSE gaze_duration END AS gaze_duration,
+  gaze_duration,
   event
 FROM sequenced
 """

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gazelake.functions.columns import is_export_file, normalise_code
 from gazelake.session import scratch_path
@@ -87,10 +86,7 @@ class ScoreTable:
         versions = self._versions()
         if not versions:
             return None
-        try:
-            return self.spark.read.parquet(f"{self.path}/v{versions[-1]:08d}")
-        except AnalysisException:
-            return None
+        return self.spark.read.parquet(f"{self.path}/v{versions[-1]:08d}")
 
     def merge(self, forms: DataFrame) -> DataFrame:
         """Upsert the latest post-wave scores of ``forms``; returns the new table."""
@@ -141,8 +137,8 @@ def recorded_codes(lines: DataFrame) -> DataFrame:
             & F.col("participant").isNotNull()
             & F.col("recording").isNotNull()
         )
-        .select(normalise_code(F.col("participant")).alias("participant"))
-        .filter(F.col("participant").isNotNull())
+        # a blank code is one that no form can match, so it stays in the report
+        .select(F.coalesce(normalise_code(F.col("participant")), F.lit("")).alias("participant"))
         .distinct()
     )
 

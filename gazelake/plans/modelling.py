@@ -1,7 +1,7 @@
 """Model comparison, feature selection, tuning and holdout evaluation.
 
 The training table (one row per labelled recording) is computed once per job
-and persisted; fold and split assignments are columns on it. Classifiers treat
+and written once; fold and split assignments are columns on it. Classifiers treat
 each score value as a class and predict score values; regressors predict the
 extended score. Linear models (least squares, Bayesian ridge) are solved from
 per-fold moments in one aggregation; tree models are MLlib estimators or the
@@ -35,6 +35,7 @@ from gazelake.operators.stats import box_stats, pick_best, score_summary
 from gazelake.plans.training import baseline_predictions, holdout_split, load_training_table
 from gazelake.schema import FEATURE_COLUMNS, RECORDING_KEYS, TARGET
 from gazelake.session import scratch_path
+from gazelake.session import written_once
 
 RF_SEED = 50
 SEARCH_SEED = 0
@@ -44,15 +45,15 @@ REGRESSORS = ["linear_regression", "decision_tree", "random_forest", "gradient_b
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_training_table(spark, data_dir).persist()
+    return written_once(load_training_table(spark, data_dir), "model-input")
 
 
 def _stratified_folds(training: DataFrame) -> DataFrame:
-    return stratified_kfold_assign(training, TARGET, RECORDING_KEYS, 10).persist()
+    return written_once(stratified_kfold_assign(training, TARGET, RECORDING_KEYS, 10), "model-input")
 
 
 def _kfolds(training: DataFrame, k: int) -> DataFrame:
-    return kfold_assign(training, RECORDING_KEYS, k).persist()
+    return written_once(kfold_assign(training, RECORDING_KEYS, k), "model-input")
 
 
 def _classifier(kind: str, features=FEATURE_COLUMNS):
@@ -158,7 +159,7 @@ def all_regressor_fold_scores(folds: DataFrame, kinds=REGRESSORS, features=FEATU
 
 
 def _all_regressor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_regressor_fold_scores(_kfolds(_training(spark, data_dir), 5)).persist()
+    return written_once(all_regressor_fold_scores(_kfolds(_training(spark, data_dir), 5)), "model-input")
 
 
 def feature_ranking(training: DataFrame, split: DataFrame) -> DataFrame:
@@ -203,9 +204,9 @@ def choose_features(sweep_df: DataFrame, ranking: DataFrame) -> DataFrame:
 
 def _selection(spark: SparkSession, data_dir: str):
     training = _training(spark, data_dir)
-    split = holdout_split(training).persist()
-    ranking = feature_ranking(training, split).persist()
-    sw = sweep(split, ranking).persist()
+    split = written_once(holdout_split(training), "model-input")
+    ranking = feature_ranking(training, split)
+    sw = sweep(split, ranking)
     return training, split, ranking, sw, choose_features(sw, ranking)
 
 
@@ -263,12 +264,12 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     training = _training(spark, data_dir)
-    return feature_ranking(training, holdout_split(training).persist())
+    return feature_ranking(training, written_once(holdout_split(training), "model-input"))
 
 
 def feature_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     training = _training(spark, data_dir)
-    split = holdout_split(training).persist()
+    split = written_once(holdout_split(training), "model-input")
     return sweep(split, feature_ranking(training, split))
 
 
@@ -300,7 +301,7 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = _all_regressor_scores(spark, data_dir)
     summary = score_summary(scores, "model", "rmse", "rmse")
     order = F.array_position(F.array(*[F.lit(m) for m in REGRESSORS]), F.col("model"))
-    return pick_best(summary.withColumn("_o", order), "mean_rmse", "_o").select(
+    return pick_best(summary.withColumn("_o", order), "mean_rmse", "_o").orderBy("_o").select(
         "model", "mean_rmse", "std_rmse", "best"
     )
 
@@ -386,19 +387,19 @@ def empathy_model_end_to_end(spark: SparkSession, data_dir: str, model_path: str
     features, and the test rows are touched once, for the final report.
     """
     training = _training(spark, data_dir)
-    split = holdout_split(training).persist()
-    train_rows = split.filter(F.col("split") == "train").drop("split").persist()
+    split = written_once(holdout_split(training), "model-input")
+    train_rows = written_once(split.filter(F.col("split") == "train").drop("split"), "model-input")
     try:
-        inner = holdout_split(train_rows, seed=11).persist()
+        inner = written_once(holdout_split(train_rows, seed=11), "model-input")
     except ValueError:
         # Some score has a single training row: the validation split cannot be
         # stratified, so it is drawn without stratification.
-        inner = shuffled_split(train_rows, RECORDING_KEYS, seed=11).persist()
+        inner = written_once(shuffled_split(train_rows, RECORDING_KEYS, seed=11), "model-input")
     ranking = feature_ranking(train_rows, inner)
     chosen = choose_features(sweep(inner, ranking), ranking)
     names = [r["feature"] for r in chosen.orderBy("rank").collect()]
 
-    folds = kfold_assign(train_rows, RECORDING_KEYS, 5).persist()
+    folds = written_once(kfold_assign(train_rows, RECORDING_KEYS, 5), "model-input")
     means = {
         r["model"]: float(r["m"])
         for r in all_regressor_fold_scores(folds, REGRESSORS, names)

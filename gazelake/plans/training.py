@@ -29,6 +29,7 @@ from gazelake.plans.labels import latest_post_scores
 from gazelake.schema import FEATURE_COLUMNS, RECORDING_KEYS, SCORE_COLUMNS, TARGET
 from gazelake.session import scratch_path
 from gazelake.sources.landing import read_gaze_lines, read_questionnaire
+from gazelake.session import written_once
 
 HOLDOUT_SEED = 10
 TEST_SIZE = 0.3
@@ -136,7 +137,7 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_training_table(spark, data_dir).select(*RECORDING_KEYS).persist()
+    t = written_once(load_training_table(spark, data_dir).select(*RECORDING_KEYS), "training-keys")
     parts = [
         kfold_assign(t, RECORDING_KEYS, k).select(F.lit(k).alias("k"), *RECORDING_KEYS, "fold")
         for k in (5, 10)
@@ -150,7 +151,7 @@ def stratified_kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def grouped_kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_training_table(spark, data_dir).select(*RECORDING_KEYS).persist()
+    t = written_once(load_training_table(spark, data_dir).select(*RECORDING_KEYS), "training-keys")
     parts = [
         group_kfold_assign(t, "participant", k).select(F.lit(k).alias("k"), *RECORDING_KEYS, "fold")
         for k in (5, 10)
@@ -169,10 +170,10 @@ def standardize_on_train_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled features scaled with means and deviations of the training split only."""
     forms = read_questionnaire(spark, data_dir)
     # The features feed both the split (via the training table) and the scaling.
-    feats = recording_features_from_lines(read_gaze_lines(spark, data_dir)).persist()
+    feats = written_once(recording_features_from_lines(read_gaze_lines(spark, data_dir)), "features")
     raw = labelled_features(feats, forms)
     split = holdout_split(training_table_from(feats, forms)).select(*RECORDING_KEYS, "split")
-    filled = filled_features(raw).join(split, RECORDING_KEYS).persist()
+    filled = written_once(filled_features(raw).join(split, RECORDING_KEYS), "filled")
     params = fit_standardizer(filled, FEATURE_COLUMNS, fit_on=F.col("split") == "train")
     return apply_standardizer(filled, params).select(
         *RECORDING_KEYS, "split", *FEATURE_COLUMNS, TARGET

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gazelake.functions.columns import is_export_file
 from gazelake.plans.features import recording_features_from_lines
 from gazelake.schema import FEATURE_COLUMNS, RECORDING_KEYS
-from gazelake.streaming.store import _exists
+from gazelake.streaming.store import _has_files
 
 # Recomputed doubles count as unchanged within this relative tolerance.
 TOLERANCE = 1e-9
@@ -53,11 +53,11 @@ class DailyFeatureTable:
         return f"{self.root}/_done/day={_day_id(d)}"
 
     def finished(self, d: dt.date) -> bool:
-        return _exists(self.spark, f"{self._marker(d)}/_SUCCESS")
+        return _has_files(self.spark, f"{self._marker(d)}/_SUCCESS")
 
     def versions(self, before: dt.date | None = None) -> DataFrame | None:
         path = f"{self.root}/table"
-        if not _exists(self.spark, path):
+        if not _has_files(self.spark, path):
             return None
         df = self.spark.read.parquet(path)
         return df if before is None else df.filter(F.col("day") < _day_id(before))

@@ -1,7 +1,10 @@
 """Plan shape at scale, and the approximate quantiles' rank guarantee."""
 
+import pytest
+
 import numpy as np
 
+from gazelake.operators import sequence
 from gazelake.plans.as_written import recording_features_as_written_from_lines
 from gazelake.plans.features import (
     approx_pupil_change_quantiles_from_lines,
@@ -12,6 +15,12 @@ from gazelake.functions.columns import cohort_of
 from gazelake.sources.landing import read_gaze_lines
 
 
+@pytest.fixture(autouse=True)
+def whole_plan(monkeypatch):
+    """Plans in one piece: the written intermediate table would hide the scan of the input."""
+    monkeypatch.setattr(sequence, "written_once", lambda df, name: df)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
