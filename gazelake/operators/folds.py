@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,15 +62,10 @@ def stratified_fold_bounds(counts_in_first_order: list[int], k: int) -> list[lis
     out = []
     start = 0
     for c in counts_in_first_order:
-        per_fold = [0] * k
-        for i in range(start, start + c):
-            per_fold[i % k] += 1
+        # of the rows dealt so far, fold j has every k-th one from the j-th on
+        per_fold = [(start + c - j - 1) // k - (start - j - 1) // k for j in range(k)]
         start += c
-        cum, acc = [], 0
-        for v in per_fold:
-            acc += v
-            cum.append(acc)
-        out.append(cum)
+        out.append(list(accumulate(per_fold)))
     return out
 
 
@@ -116,6 +112,23 @@ def largest_remainder_quotas(counts: dict, total: int) -> dict:
     return base
 
 
+def _label_counts(df: DataFrame, label: str) -> dict:
+    return {r[label]: r["c"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect()}
+
+
+def _split_by_share(df: DataFrame, label: str, ids: Sequence[str], counts: dict, n_train: int, seed: int) -> DataFrame:
+    """Add ``split``: each label's share of ``n_train`` rows, first in a seeded hash order of ``ids``, is 'train'."""
+    quotas = largest_remainder_quotas(counts, n_train)
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ids])
+    ranked = dense_position(df.withColumn("_gz_h", h), ["_gz_h", *ids], groups=[label], name="_gz_r")
+    quota = F.element_at(
+        F.create_map(*[x for k, v in quotas.items() for x in (F.lit(k), F.lit(v))]), F.col(label)
+    )
+    return ranked.withColumn(
+        "split", F.when(F.col("_gz_r") <= quota, F.lit("train")).otherwise(F.lit("test"))
+    ).drop("_gz_h", "_gz_r")
+
+
 def stratified_split(
     df: DataFrame,
     label: str,
@@ -125,43 +138,37 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split`` ('train'/'test'): exactly ceil(test_size * n) test rows, stratified by label.
 
-    Per label, the rows going to train are those first in a seeded hash order of
-    ``ids``; the same input and seed always give the same split.
+    The same input and seed always give the same split. Both sides hold every label.
     """
-    counts = {r[label]: r["c"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect()}
+    counts = _label_counts(df, label)
     n = sum(counts.values())
     t = math.ceil(Fraction(str(test_size)) * n)
-    n_train = n - t
     if any(c < 2 for c in counts.values()):
         raise ValueError("a label has only one row; cannot stratify")
-    if n_train < len(counts) or t < len(counts):
+    if n - t < len(counts) or t < len(counts):
         raise ValueError("a side would have fewer rows than there are labels")
-    quotas = largest_remainder_quotas(counts, n_train)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ids])
-    ranked = dense_position(df.withColumn("_gz_h", h), ["_gz_h", *ids], groups=[label], name="_gz_r")
-    quota = F.element_at(
-        F.create_map(*[x for k, v in quotas.items() for x in (F.lit(k), F.lit(v))]), F.col(label)
-    )
-    return ranked.withColumn(
-        "split", F.when(F.col("_gz_r") <= quota, F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_gz_h", "_gz_r")
+    return _split_by_share(df, label, ids, counts, n - t, seed)
 
 
-def shuffled_split(
+def group_split(
     df: DataFrame,
-    ids: Sequence[str],
+    group: Column,
+    label: str,
     test_size: float = 0.3,
     seed: int = 10,
 ) -> DataFrame:
-    """Add ``split``: exactly ceil(test_size * n) rows in 'test', chosen by a seeded hash of ``ids``.
+    """Add ``split`` so that all rows of a ``group`` value share a side.
 
-    The unstratified counterpart of :func:`stratified_split`, for inputs where
-    some label has too few rows to be shared between the sides.
+    Exactly ceil(test_size * m) of the m groups are 'test'. Each label keeps its share of
+    groups on either side, rounded up or down, so a rare label may be on one side only.
+    A group's label is the one that its rows share (the smallest, should they differ).
     """
-    n = df.count()
-    t = math.ceil(Fraction(str(test_size)) * n)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ids])
-    ranked = dense_position(df.withColumn("_gz_h", h), ["_gz_h", *ids], name="_gz_r")
-    return ranked.withColumn(
-        "split", F.when(F.col("_gz_r") <= n - t, F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_gz_h", "_gz_r")
+    keyed = df.withColumn("_gz_group", group)
+    groups = keyed.groupBy("_gz_group").agg(F.min(label).alias("_gz_label"))
+    counts = _label_counts(groups, "_gz_label")
+    m = sum(counts.values())
+    if m < 2:
+        raise ValueError("a split needs at least two groups")
+    n_train = m - math.ceil(Fraction(str(test_size)) * m)
+    sides = _split_by_share(groups, "_gz_label", ["_gz_group"], counts, n_train, seed)
+    return keyed.join(sides.select("_gz_group", "split"), "_gz_group").drop("_gz_group")

@@ -18,7 +18,7 @@ participant holding a large share of all lines does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazelake.functions.columns import (
@@ -304,3 +304,48 @@ def approx_pupil_change_quantiles_from_lines(
 
 def approx_pupil_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_pupil_change_quantiles_from_lines(read_gaze_lines(spark, data_dir))
+
+
+def recording_quality_from_lines(lines: DataFrame) -> DataFrame:
+    """Per recording its eye-tracker samples, the shares of valid and of eyeless ones, and the longest gap.
+
+    Gaps are found within hours first, then between the first and last samples of
+    successive hours, so a very long recording is spread over many tasks.
+    """
+    sample = F.col("sensor").eqNullSafe("Eye Tracker")
+    rows = (
+        export_lines(lines)
+        .filter(F.col("participant").isNotNull() & F.col("recording").isNotNull())
+        .select(
+            *RECORDING_KEYS,
+            "file_name",
+            "line_no",
+            sample.alias("sample"),
+            (sample & F.col("validity_left").eqNullSafe("Valid") & F.col("validity_right").eqNullSafe("Valid")).alias("valid"),
+            (sample & F.col("movement_type").eqNullSafe("EyesNotFound")).alias("eyeless"),
+            F.when(sample, F.unix_micros("recorded_at")).alias("at"),
+            F.date_trunc("hour", "recorded_at").alias("hour"),
+        )
+        .dropDuplicates(["file_name", "line_no"])
+    )
+    within = Window.partitionBy(*RECORDING_KEYS, "hour").orderBy("at")
+    hours = rows.withColumn("gap", F.col("at") - F.lag("at").over(within)).groupBy(*RECORDING_KEYS, "hour").agg(
+        F.count_if("sample").alias("samples"),
+        F.count_if("valid").alias("valid"),
+        F.count_if("eyeless").alias("eyeless"),
+        F.max("gap").alias("gap"),
+        F.min("at").alias("first"),
+        F.max("at").alias("last"),
+    )
+    before = Window.partitionBy(*RECORDING_KEYS).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.greatest("gap", F.col("first") - F.max("last").over(before))
+    return hours.withColumn("gap", gap).groupBy(*RECORDING_KEYS).agg(
+        F.sum("samples").alias("samples"),
+        F.try_divide(F.sum("valid"), F.sum("samples")).alias("valid_share"),
+        F.try_divide(F.sum("eyeless"), F.sum("samples")).alias("eyes_not_found_share"),
+        (F.max("gap") / 1000).alias("longest_gap_ms"),
+    )
+
+
+def recording_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recording_quality_from_lines(read_gaze_lines(spark, data_dir))

@@ -163,3 +163,21 @@ SACCADE_TRANSITION_COUNTS_SQL = (
 SELECT participant, recording, saccade_count FROM sacc
 """
 )
+
+RECORDING_QUALITY_SUMMARY_SQL = """
+WITH l AS (
+    SELECT DISTINCT ON (file_name, line_no) * FROM gaze_samples
+    WHERE file_name LIKE '%.csv' AND file_name NOT LIKE '%/%' AND participant IS NOT NULL AND recording IS NOT NULL
+), s AS (
+    SELECT *, epoch_us(recorded_at) - lag(epoch_us(recorded_at)) OVER (PARTITION BY participant, recording ORDER BY recorded_at NULLS FIRST) AS gap
+    FROM l WHERE sensor = 'Eye Tracker'
+), a AS (
+    SELECT participant, recording, count(*) AS samples,
+        avg(CASE WHEN validity_left = 'Valid' AND validity_right = 'Valid' THEN 1.0 ELSE 0 END) AS valid_share,
+        avg(CASE WHEN movement_type = 'EyesNotFound' THEN 1.0 ELSE 0 END) AS eyes_not_found_share,
+        max(gap) / 1000.0 AS longest_gap_ms
+    FROM s GROUP BY ALL
+)
+SELECT participant, recording, coalesce(samples, 0) AS samples, valid_share, eyes_not_found_share, longest_gap_ms
+FROM (SELECT DISTINCT participant, recording FROM l) LEFT JOIN a USING (participant, recording)
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gazelake.functions.columns import normalise_code
 from gazelake.ml.extra_trees import ExtraTreesClassifier
 from gazelake.ml.linear import BayesianRidge, LeastSquares, fold_errors_from_moments, moments_by
 from gazelake.ml.trees import MLlibClassifier, MLlibRegressor, ScoreClasses
@@ -30,12 +31,20 @@ from gazelake.ml.validation import (
     regression_error,
     sample_grid,
 )
-from gazelake.operators.folds import kfold_assign, shuffled_split, stratified_kfold_assign
-from gazelake.operators.stats import box_stats, pick_best, score_summary
-from gazelake.plans.training import baseline_predictions, holdout_split, load_training_table
+from gazelake.operators.folds import group_kfold_assign, kfold_assign, stratified_kfold_assign
+from gazelake.operators.stats import apply_standardizer, box_stats, fit_standardizer, pick_best, score_summary
+from gazelake.plans.features import recording_features_from_lines
+from gazelake.plans.training import (
+    baseline_predictions,
+    filled_features,
+    holdout_split,
+    labelled_features,
+    load_training_table,
+    participant_split,
+)
 from gazelake.schema import FEATURE_COLUMNS, RECORDING_KEYS, TARGET
-from gazelake.session import scratch_path
-from gazelake.session import written_once
+from gazelake.session import scratch_path, written_once
+from gazelake.sources.landing import read_gaze_lines, read_questionnaire
 
 RF_SEED = 50
 SEARCH_SEED = 0
@@ -379,27 +388,52 @@ def selected_feature_table(spark: SparkSession, data_dir: str, out_path: str | N
     return spark.read.parquet(path)
 
 
+def scaled_participant_split(filled: DataFrame) -> DataFrame:
+    """Rows with their side of the split by participant, scaled by the training side's means and deviations."""
+    split = written_once(participant_split(filled), "model-input")
+    params = fit_standardizer(split, FEATURE_COLUMNS, fit_on=F.col("split") == "train")
+    return written_once(apply_standardizer(split, params), "model-input")
+
+
+def unlabelled_recording_scores(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write predicted scores of the recordings without a usable questionnaire score.
+
+    The model is a Bayesian ridge regression on all labelled recordings; theirs are also
+    the means and deviations that scale the features of the others.
+    """
+    features = written_once(recording_features_from_lines(read_gaze_lines(spark, data_dir)), "features")
+    labelled = written_once(filled_features(labelled_features(features, read_questionnaire(spark, data_dir))), "model-input")
+    if labelled.isEmpty():
+        raise ValueError("no recording has a score to learn from")
+    params = fit_standardizer(labelled, FEATURE_COLUMNS)
+    model = BayesianRidge(FEATURE_COLUMNS, TARGET).fit(apply_standardizer(labelled, params))
+    others = filled_features(features.join(labelled.select(*RECORDING_KEYS), RECORDING_KEYS, "left_anti"))
+    scored = model.transform(apply_standardizer(others, params), "predicted_score")
+    path = out_path or scratch_path(spark, "predicted-scores")
+    scored.select(*RECORDING_KEYS, "predicted_score").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def empathy_model_end_to_end(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Split, rank, select, compare and tune on the training split; report and save the final model.
 
-    Feature selection uses the training rows only (a validation split carved
-    out of them), comparison and tuning use training rows and the selected
-    features, and the test rows are touched once, for the final report.
+    Every split and fold is by participant, since recordings of one participant share
+    their score. Scaling, feature selection (with a validation split carved out of the
+    training rows), comparison and tuning see training rows only; the test rows are
+    touched once, for the final report.
     """
-    training = _training(spark, data_dir)
-    split = written_once(holdout_split(training), "model-input")
-    train_rows = written_once(split.filter(F.col("split") == "train").drop("split"), "model-input")
-    try:
-        inner = written_once(holdout_split(train_rows, seed=11), "model-input")
-    except ValueError:
-        # Some score has a single training row: the validation split cannot be
-        # stratified, so it is drawn without stratification.
-        inner = written_once(shuffled_split(train_rows, RECORDING_KEYS, seed=11), "model-input")
+    rows = labelled_features(
+        recording_features_from_lines(read_gaze_lines(spark, data_dir)), read_questionnaire(spark, data_dir)
+    )
+    split = scaled_participant_split(written_once(filled_features(rows), "model-input"))
+    train_rows = split.filter(F.col("split") == "train").drop("split")
+    train_rows = written_once(train_rows.withColumn("person", normalise_code("participant")), "model-input")
+    inner = written_once(participant_split(train_rows, seed=11), "model-input")
     ranking = feature_ranking(train_rows, inner)
     chosen = choose_features(sweep(inner, ranking), ranking)
     names = [r["feature"] for r in chosen.orderBy("rank").collect()]
 
-    folds = written_once(kfold_assign(train_rows, RECORDING_KEYS, 5), "model-input")
+    folds = written_once(group_kfold_assign(train_rows, "person", 5), "model-input")
     means = {
         r["model"]: float(r["m"])
         for r in all_regressor_fold_scores(folds, REGRESSORS, names)
@@ -408,7 +442,7 @@ def empathy_model_end_to_end(spark: SparkSession, data_dir: str, model_path: str
         .collect()
     }
     report = [("compare", kind, "mean_rmse", means[kind]) for kind in REGRESSORS]
-    per_fold = moments_by(kfold_assign(train_rows, RECORDING_KEYS, 10), names, TARGET, by="fold")
+    per_fold = moments_by(group_kfold_assign(train_rows, "person", 10), names, TARGET, by="fold")
     cands = []
     for params in sample_grid(BAYESIAN_RIDGE_GRID, 10, SEARCH_SEED):
         errs = fold_errors_from_moments(per_fold, BayesianRidge(names, TARGET, **params))

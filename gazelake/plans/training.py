@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gazelake.functions.columns import normalise_code
 from gazelake.operators.folds import (
     group_kfold_assign,
+    group_split,
     kfold_assign,
     stratified_group_kfold_assign,
     stratified_kfold_assign,
@@ -24,6 +25,7 @@ from gazelake.operators.folds import (
 )
 from gazelake.operators.ranking import dense_position
 from gazelake.operators.stats import apply_standardizer, correlation_matrix, fit_standardizer
+from gazelake.plans.as_written import recording_features_as_written_from_lines
 from gazelake.plans.features import recording_features_from_lines
 from gazelake.plans.labels import latest_post_scores
 from gazelake.schema import FEATURE_COLUMNS, RECORDING_KEYS, SCORE_COLUMNS, TARGET
@@ -76,6 +78,11 @@ def holdout_split(training: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
     return stratified_split(training, TARGET, RECORDING_KEYS, test_size=TEST_SIZE, seed=seed)
 
 
+def participant_split(rows: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """A 70/30 split by participant (``split`` column): nobody's recordings are on both sides."""
+    return group_split(rows, normalise_code(F.col("participant")), TARGET, test_size=TEST_SIZE, seed=seed)
+
+
 def baseline_predictions(df: DataFrame, label: str, seed: int = 0) -> DataFrame:
     """Predictions drawn at random with the label shares of ``df`` (hash-seeded per row)."""
     counts = sorted(
@@ -109,15 +116,17 @@ def training_table_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores attached by row position, as the original analysis did.
 
     The i-th participant in ascending name order receives the scores of the
-    i-th post-wave form in submission order. Unmatched positions are left out.
+    i-th post-wave form in submission order. Recordings of participants beyond the
+    last form keep null scores. The features are those of the original analysis, too.
     """
-    feats = recording_features_from_lines(read_gaze_lines(spark, data_dir))
+    feats = recording_features_as_written_from_lines(read_gaze_lines(spark, data_dir))
+    feats = written_once(feats, "features")
     parts = dense_position(feats.select("participant").distinct(), ["participant"], name="pos")
     forms = read_questionnaire(spark, data_dir).dropDuplicates().filter(F.col("wave") == "post")
     scores = dense_position(forms, ["created", "response_id"], name="pos").select(
         "pos", *SCORE_COLUMNS
     )
-    paired = parts.join(scores, "pos").drop("pos")
+    paired = parts.join(scores, "pos", "left").drop("pos")
     filled = filled_features(feats.join(paired, "participant")).select(
         *RECORDING_KEYS, *FEATURE_COLUMNS, *SCORE_COLUMNS
     )
@@ -136,6 +145,11 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_split(load_training_table(spark, data_dir)).select(*RECORDING_KEYS, "split")
 
 
+def participant_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side of each training row in a 70/30 split by participant."""
+    return participant_split(load_training_table(spark, data_dir)).select(*RECORDING_KEYS, "split")
+
+
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     t = written_once(load_training_table(spark, data_dir).select(*RECORDING_KEYS), "training-keys")
     parts = [
