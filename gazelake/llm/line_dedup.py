@@ -7,7 +7,7 @@ prefix of at least n; its first place in document order stays, and the lines of
 copies go.
 
 A passage counts from ``min_words`` words on. A run of that many words has at most as many
-lines, so doubling ends after a few steps, whatever the data. Each line belongs to the
+lines, so doubling ends after a few steps, whatever the data; it stops once no passage is longer. Each line belongs to the
 shortest passages that start and that end at it; a line lies in a later copy of some longer
 passage exactly if one of these is a later copy. Blank lines are skipped. A line that occurs
 once ends every repeated run, so only repeated lines take part.
@@ -81,6 +81,7 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         runs.where("to_here > 0").select("doc_id", "doc", (F.col("at") + 1 - F.col("to_here")).alias("at"), F.col("to_here").alias("n"))
     )
     passages = stored(passages.distinct(), "passages")
+    longest = passages.agg(F.max("n")).first()[0] or 1
     where = runs.select(*PLACE, "line")
     ranks, size, named = runs.select(*PLACE, "rank"), 1, []
     while True:
@@ -94,7 +95,7 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .join(ranks.select(F.col("place").alias("second"), F.col("rank").alias("tail")), "second")
             .select("place", "n", "head", "tail")
         )
-        if 2 * size > min_words:
+        if 2 * size > longest:
             break
         after = ranks.select(F.struct("doc_id", "doc", (F.col("at") - size).alias("at")).alias("place"), F.col("rank").alias("tail"))
         pairs = stored(ranks.select("place", F.col("rank").alias("head")).join(after, "place"), "run-pairs")
