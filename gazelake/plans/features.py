@@ -18,6 +18,8 @@ participant holding a large share of all lines does not overload one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ _LINE_COLUMNS = [
 ]
 
 
-def recording_lines(lines: DataFrame) -> DataFrame:
-    """Export lines that belong to a recording, with parsed measurements.
+def recording_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """Export lines that belong to a recording, with parsed measurements and ``more`` columns as they are.
 
     Pupil values: both texts present makes the line a *counted* line; within a
     counted line the text ``0.00`` (no reading) is null. Text that is not a
@@ -65,18 +67,24 @@ def recording_lines(lines: DataFrame) -> DataFrame:
         parse_pupil("pupil_left", strict=False).alias("pupil_left"),
         "movement_type",
         clean_duration("gaze_duration").alias("gaze_duration"),
+        *more,
     )
 
 
-def recording_context(rec_lines: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """Sequence context per recording line: previous counted pupils, run starts, previous state."""
+def recording_context(
+    rec_lines: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE, keys: Sequence[str] = RECORDING_KEYS
+) -> DataFrame:
+    """Sequence context per recording line: previous counted pupils, run starts, previous state.
+
+    ``keys`` may name further columns, to tell several states of one recording apart.
+    """
     counted = F.when(
         F.col("counted"),
         F.struct(F.col("pupil_right").alias("r"), F.col("pupil_left").alias("l")),
     )
     ctx = ordered_context(
         rec_lines,
-        keys=RECORDING_KEYS,
+        keys=keys,
         majors=["file_name"],
         minor="line_no",
         state="movement_type",
@@ -106,10 +114,10 @@ def _event_flag(period: str):
     )
 
 
-def recording_aggregates(ctx: DataFrame) -> DataFrame:
+def recording_aggregates(ctx: DataFrame, keys: Sequence[str] = RECORDING_KEYS) -> DataFrame:
     """All per-recording statistics in one aggregation, plus counts used for filtering."""
     dur = F.col("event_duration")
-    return ctx.groupBy(*RECORDING_KEYS).agg(
+    return ctx.groupBy(*keys).agg(
         F.avg("diff_right").alias("mean_diff_right"),
         F.avg("diff_left").alias("mean_diff_left"),
         F.max("diff_right").alias("max_diff_right"),
@@ -127,6 +135,7 @@ def recording_aggregates(ctx: DataFrame) -> DataFrame:
         F.count_if(F.col("is_transition")).cast("long").alias("saccade_count"),
         F.count_if(F.col("counted")).cast("long").alias("counted_lines"),
         F.count_if(F.col("is_run_start")).cast("long").alias("events"),
+        F.min("file_name").alias("first_file"),
     )
 
 
@@ -170,16 +179,16 @@ def pupil_change_stats_from_lines(
     )
 
 
-def fixation_events_from_context(ctx: DataFrame) -> DataFrame:
+def fixation_events_from_context(ctx: DataFrame, keys: Sequence[str] = RECORDING_KEYS) -> DataFrame:
     """One row per maximal fixation run within a recording."""
     fix = ctx.filter(F.col("movement_type").eqNullSafe(F.lit(FIXATION)))
-    ev = fix.groupBy(*RECORDING_KEYS, F.col("run_start").alias("start")).agg(
+    ev = fix.groupBy(*keys, F.col("run_start").alias("start")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.max(F.struct("file_name", "line_no")).alias("last"),
     )
     period = duration_period(F.col("start.gaze_duration"))
     return ev.select(
-        *RECORDING_KEYS,
+        *keys,
         F.col("start.file_name").alias("file_name"),
         F.col("start.line_no").alias("first_line"),
         F.col("last.line_no").alias("last_line"),

@@ -40,21 +40,25 @@ def clean_forms(forms: DataFrame) -> DataFrame:
     )
 
 
-def latest_post_scores(forms: DataFrame) -> DataFrame:
-    """Each code's latest post-wave form: one row per code with its id, time and scores."""
-    post = forms.filter(F.col("wave") == "post").withColumn(
+def latest_scores(forms: DataFrame, wave: str) -> DataFrame:
+    """Each code's latest form of a wave: one row per code with its id, time and scores."""
+    of_wave = forms.filter(F.col("wave") == wave).withColumn(
         "participant", normalise_code(F.col("participant"))
     )
-    post = post.filter(F.col("participant").isNotNull())
+    of_wave = of_wave.filter(F.col("participant").isNotNull())
     order = F.struct(F.col("created"), F.col("response_id"))
     best = F.max_by(
         F.struct("response_id", "created", "score_original", "score_extended"), order
     )
-    return post.groupBy("participant").agg(best.alias("b")).select(
+    return of_wave.groupBy("participant").agg(best.alias("b")).select(
         "participant", "b.response_id", "b.created", "b.score_original", "b.score_extended"
     )
 
 
+def latest_post_scores(forms: DataFrame) -> DataFrame:
+    return latest_scores(forms, "post")
+
+
 class ScoreTable:
     """Per-participant latest-score table stored as versioned Parquet snapshots.
 
