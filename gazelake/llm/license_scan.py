@@ -1,11 +1,13 @@
 """License scans: phrases and license notices in every text.
 
-A notice is found by an exact set-similarity join of text blocks (lines) with notice
-templates: a block matches if it contains at least a given share of the template's
-distinct words. Words are ordered by how many blocks hold them, over all documents. A
-match must hold one of a template's rarest words (the prefix filter), have enough words
-(the length filter), and have enough of the template's words left from the first shared
-one on (the positional filter); only blocks that pass are compared.
+A notice is found by an exact set-similarity join of text blocks with notice templates. A
+block is a run of consecutive words, across line breaks, twice as long as the template: a
+notice may be wrapped, indented or have some words put in, but words scattered over a text
+are none. A block matches if it contains at least a given share of the template's distinct
+words. Words are ordered by how often they stand in all documents. A match must hold one of
+a template's rarest words (the prefix filter), have enough words around it (the length
+filter), and have enough of the template's words there from that one on (the positional
+filter); only blocks that pass are compared.
 
 Templates are a parameter of the job, so they travel with the code; the corpus statistics
 kept for them are one count for each template word.
@@ -39,6 +41,9 @@ NOTICES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+#: Words of a block for each word of the template.
+SPREAD = 2
+
 #: Words are runs of letters, digits and all characters beyond ASCII; A-Z count as a-z.
 WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -47,23 +52,15 @@ def normalised(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").translate(WORDS)
 
 
-def blocks(text: str | None) -> Iterator[set[bytes]]:
-    """The distinct words of each line."""
-    for line in (text or "").split("\n"):
-        yield set(normalised(line).split())
-
-
 def word_frequencies(documents: DataFrame, words: set[bytes]) -> dict[bytes, int]:
-    """In how many blocks of all documents each of the given words stands."""
+    """How often each of the given words stands in all documents."""
     known = frozenset(words)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                if not known.isdisjoint(normalised(text).split()):
-                    for block in blocks(text):
-                        found.update(known & block)
+                found.update(filter(known.__contains__, normalised(text).split()))
         yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
     counts = documents.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -77,26 +74,40 @@ class NoticeIndex:
         self.words = {
             label: sorted(set(normalised(text).split()), key=lambda w: (frequency.get(w, 0), w)) for label, text in notices.items()
         }
+        self.size = {label: SPREAD * len(normalised(text).split()) for label, text in notices.items()}
         self.least = {label: max(1, math.ceil(threshold * len(words) - 1e-9)) for label, words in self.words.items()}
         self.prefix: dict[bytes, list[tuple[int, str]]] = {}
         for label, words in self.words.items():
             for at, word in enumerate(words[: len(words) - self.least[label] + 1]):
                 self.prefix.setdefault(word, []).append((at, label))
 
-    def matches(self, block: set[bytes]) -> dict[str, float]:
-        """Labels whose template the block contains to the threshold, with the share contained."""
-        first: dict[str, int] = {}
-        for word in block & self.prefix.keys():
-            for at, label in self.prefix[word]:
-                first[label] = min(at, first.get(label, at))
-        found = {}
-        for label, at in first.items():
-            words, least = self.words[label], self.least[label]
-            if len(block) >= least and len(words) - at >= least:
-                shared = sum(w in block for w in words[at:])
-                if shared >= least:
-                    found[label] = shared / len(words)
-        return found
+    def matches(self, text: list[bytes]) -> dict[str, float]:
+        """Labels whose template a block of the text contains to the threshold, with the largest share contained."""
+        found: dict[str, int] = {}
+        for place, word in enumerate(text):
+            for at, label in self.prefix.get(word, ()):
+                words, least, size = self.words[label], self.least[label], self.size[label]
+                start, end = max(0, place - size + 1), place + size
+                around = text[start:end]
+                if len(around) < least or found.get(label) == len(words):
+                    continue
+                near = set(around)
+                if sum(w in near for w in words[at:]) >= least:
+                    shared = most_shared(around, frozenset(words), size)
+                    if shared >= least:
+                        found[label] = max(shared, found.get(label, 0))
+        return {label: shared / len(self.words[label]) for label, shared in found.items()}
+
+
+def most_shared(text: list[bytes], words: frozenset[bytes], size: int) -> int:
+    """The most of the given words that any ``size`` consecutive words of the text hold."""
+    last: dict[bytes, int] = {}
+    most = 0
+    for place, word in enumerate(text):
+        if word in words:
+            last[word] = place
+            most = max(most, sum(place - p < size for p in last.values()))
+    return most
 
 
 def phrase_places(words: bytes, phrase: bytes) -> Iterator[int]:
@@ -130,11 +141,7 @@ def scan_licenses(
                 words = normalised(text).split()
                 joined = b" " + b" ".join(words) + b" "
                 base = [(place, label) for p, label in padded.items() for place in phrase_places(joined, p)]
-                extra: dict[str, float] = {}
-                if not index.prefix.keys().isdisjoint(words):
-                    for block in blocks(text):
-                        for label, share in index.matches(block).items():
-                            extra[label] = max(share, extra.get(label, 0))
+                extra = {} if index.prefix.keys().isdisjoint(words) else index.matches(words)
                 labels = {label for _, label in base}
                 out.append((
                     doc_id, len(words), len(base), min(base)[0] if base else None, max(base)[0] if base else None,
