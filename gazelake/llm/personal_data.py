@@ -1,12 +1,14 @@
 """Personal data in texts: known kinds by form, and further identifiers by their context.
 
 Emails, IP addresses, card and phone numbers are found by pattern and checked. They then
-serve as seeds: the word before an entity is a lexical pattern, and patterns and values form
-a graph. A pattern's score is the trust in the values that follow it, over all places where
-the word stands in the corpus; a value is as trustworthy as its best pattern. After a few
-rounds, identifiers that follow reliable patterns are reported as well.
-
-Everything is a DataFrame expression; only seeds, candidates and word counts are shuffled.
+serve as seeds: the last one, two and three words before an entity and the word after it are
+lexical patterns, and patterns and values form a graph. A pattern's score is the trust in the
+values next to it, over all places where its words stand in the corpus; a value is as
+trustworthy as its best pattern. So "number is" can be reliable although "is" is not. After a
+few rounds, identifiers next to reliable patterns are reported as well.
+
+Everything is a DataFrame expression; only seeds, candidates and the counts of words that may
+be patterns are shuffled.
 """
 
 from __future__ import annotations
@@ -31,22 +33,46 @@ DISCOVERED = "identifier"
 ROUNDS = 3
 MIN_SCORE = 0.5
 MIN_VALUES = 3
+#: Characters around a value in which its patterns are looked for.
+REACH = 200
+#: Hash values that sort out most word sequences which are no pattern, before they are counted.
+SLOTS = 1 << 20
+PLACES = "array<struct<start:int,end:int,value:string,patterns:array<string>>>"
+
+
+def _patterns(before: Column, after: Column) -> Column:
+    """The last one, two and three words before a value, and the word after it, which ends in a space.
+
+    Words are parted by white space; what touches the value belongs to neither side.
+    """
+    words = F.split(F.lower(F.right(before, F.lit(REACH))), r"\s+")
+    words = F.when(F.length(before) > REACH, F.slice(words, 2, REACH)).otherwise(words)  # the first may be cut
+    one, two, three = (F.try_element_at(words, F.lit(-k)) for k in (2, 3, 4))
+    following = F.lower(F.regexp_extract(F.left(after, F.lit(REACH)), r"^\S*+\s++(\S++)\s", 1))
+    found = F.array(one, F.concat_ws(" ", two, one), F.concat_ws(" ", three, two, one), F.concat(following, F.lit(" ")))
+    return F.filter(F.array_distinct(found), lambda p: F.trim(p) != "")
 
 
 def _places(text: Column, pattern: str) -> Column:
-    """Matches as structs of start, end (code points, exclusive), value and the word before."""
+    """Matches as structs of start, end (code points, exclusive), value and patterns."""
+    text = F.concat(text, F.lit(" "))  # ends the last word
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    steps = F.zip_with(F.slice(between, F.lit(1), F.size(values)), values, lambda b, v: F.struct(b.alias("before"), v.alias("value")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    rest = F.zip_with(F.slice(between, F.lit(2), F.size(values)), F.slice(values, F.lit(2), F.size(values)), lambda b, v: F.concat(b, F.coalesce(v, F.lit(""))))
+    after = F.zip_with(rest, F.slice(between, F.lit(3), F.size(values)), lambda r, b: F.concat(r, F.coalesce(b, F.lit(""))))
+    steps = F.arrays_zip(F.slice(between, F.lit(1), F.size(values)).alias("before"), values.alias("value"), after.alias("after"))
+    start = F.struct(F.array().cast(PLACES).alias("places"), F.lit("").alias("before"))
 
     def add(done: Column, step: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(step["before"])
-        word = F.lower(F.regexp_extract(F.right(step["before"], F.lit(60)), r"(\S+)\s*$", 1))
-        place = F.struct(start.alias("start"), (start + F.length(step["value"])).alias("end"), step["value"].alias("value"), word.alias("before"))
-        return F.concat(done, F.array(place))
+        start = F.coalesce(F.try_element_at(done["places"], F.lit(-1))["end"], F.lit(0)) + F.length(step["before"])
+        before = F.concat(done["before"], step["before"])
+        place = F.struct(
+            start.alias("start"), (start + F.length(step["value"])).alias("end"), step["value"].alias("value"), _patterns(before, step["after"]).alias("patterns")
+        )
+        so_far = F.right(F.concat(before, step["value"]), F.lit(REACH + 1))
+        return F.struct(F.concat(done["places"], F.array(place)).alias("places"), so_far.alias("before"))
 
-    return F.aggregate(steps, none, add)
+    return F.aggregate(steps, start, add, lambda done: done["places"])
 
 
 def _passes(kind: str, value: Column) -> Column:
@@ -79,7 +105,7 @@ def entities(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     needs = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
     has_digit = text.rlike("[0-9]")
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    none = F.array().cast(PLACES)
     found = {
         kind: F.when(needs.get(kind, has_digit), _places(text, pattern)).otherwise(none)
         for kind, pattern in (PATTERNS | {"candidate": CANDIDATE}).items()
@@ -89,29 +115,38 @@ def entities(documents: DataFrame) -> DataFrame:
     return stored(rows.withColumns(checked), "entities")
 
 
-def word_totals(documents: DataFrame) -> DataFrame:
-    """How often each word stands in all texts, lower-cased."""
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before"))
-    return words.groupBy("before").agg(F.count(F.lit(1)).alias("total"))
+def pattern_totals(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, total``: how often each pattern's words stand in all texts, lower-cased."""
+    slot = F.pmod(F.xxhash64("words"), F.lit(SLOTS)).alias("slot")
+    patterns = patterns.withColumn("words", F.rtrim("pattern"))
+    words = documents.where("text IS NOT NULL").select(F.split(F.lower("text"), r"\s+").alias("a"))
+    threes = words.select("a", *(F.slice("a", F.lit(k), F.size("a")).alias(c) for k, c in ((2, "b"), (3, "c"))))
+    threes = threes.select(F.explode(F.arrays_zip("a", "b", "c")).alias("w")).select("w.*")
+    two = F.concat("a", F.lit(" "), "b")
+    runs = threes.select(F.explode(F.array("a", two, F.concat(two, F.lit(" "), "c"))).alias("words")).where("words IS NOT NULL")
+    # at most SLOTS numbers, however many patterns there are
+    runs = runs.withColumn("slot", slot).join(F.broadcast(patterns.select(slot).distinct()), "slot", "left_semi")
+    totals = stored(runs.groupBy("words").agg(F.count(F.lit(1)).alias("total")), "word-totals")
+    return patterns.join(totals, "words").select("pattern", "total")
 
 
-def discovered_values(found: DataFrame, totals: DataFrame, rounds: int, min_score: float, min_values: int) -> DataFrame:
+def discovered_values(found: DataFrame, documents: DataFrame, rounds: int, min_score: float, min_values: int) -> DataFrame:
     """``value`` of each candidate that reliable patterns point to."""
     known = [found.select(F.explode(k).alias("p"), F.lit(1.0).alias("seed")) for k in PATTERNS]
     graph = found.select(F.explode("candidate").alias("p"), F.lit(0.0).alias("seed"))
     for more in known:
         graph = graph.unionByName(more)
-    graph = graph.select("p.before", "p.value", "seed").where("before <> ''")
-    edges = stored(graph.groupBy("before", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "pattern-values")
-    # only words before several different values can become patterns
-    several = stored(edges.groupBy("before").count().where(F.col("count") >= min_values).select("before"), "patterns")
-    edges = stored(edges.join(stored(several.join(totals, "before"), "pattern-totals"), "before"), "pattern-graph")
+    graph = graph.select(F.explode("p.patterns").alias("pattern"), "p.value", "seed")
+    edges = stored(graph.groupBy("pattern", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "pattern-values")
+    # only words next to several different values can become patterns
+    several = stored(edges.groupBy("pattern").count().where(F.col("count") >= min_values).select("pattern"), "patterns")
+    edges = stored(edges.join(stored(pattern_totals(documents, several), "pattern-totals"), "pattern"), "pattern-graph")
     trust = edges.withColumn("trust", F.col("seed"))
     for _ in range(rounds):
         support = F.sum(F.when(F.col("trust") >= min_score, 1).otherwise(0))
-        scores = trust.groupBy("before").agg((F.sum(F.col("n") * F.col("trust")) / F.max("total")).alias("score"), support.alias("support"))
-        scores = stored(scores.where((F.col("score") >= min_score) & (F.col("support") >= min_values)).select("before", "score"), "pattern-scores")
-        best = stored(edges.join(scores, "before").groupBy("value").agg(F.max("score").alias("best")), "value-scores")
+        scores = trust.groupBy("pattern").agg((F.sum(F.col("n") * F.col("trust")) / F.max("total")).alias("score"), support.alias("support"))
+        scores = stored(scores.where((F.col("score") >= min_score) & (F.col("support") >= min_values)).select("pattern", "score"), "pattern-scores")
+        best = stored(edges.join(scores, "pattern").groupBy("value").agg(F.max("score").alias("best")), "value-scores")
         trust = stored(edges.join(best, "value", "left").withColumn("trust", F.greatest("seed", F.coalesce("best", F.lit(0.0)))).drop("best"), "trust")
     return trust.groupBy("value").agg(F.max("seed").alias("seed"), F.max("trust").alias("trust")).where((F.col("seed") == 0) & (F.col("trust") >= min_score)).select("value")
 
@@ -124,7 +159,7 @@ def personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: float =
     identifier needs a pattern with ``min_values`` trusted values and a score of ``min_score``.
     """
     found = entities(documents)
-    values = stored(discovered_values(found, word_totals(documents), rounds, min_score, min_values), "discovered")
+    values = stored(discovered_values(found, documents, rounds, min_score, min_values), "discovered")
     inside = F.exists(F.concat(*PATTERNS), lambda b: (b["start"] < F.col("p.end")) & (F.col("p.start") < b["end"]))
     more = found.select("row", *PATTERNS, F.explode("candidate").alias("p")).where(~inside).select("row", "p.*")
     more = more.join(values, "value").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("more"))
