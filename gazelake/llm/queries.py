@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelake.llm import exact_dedup, license_scan, line_dedup, masked_model, personal_data, pieces, quality, simhash, source_mix, vector_search
+from gazelake.llm import exact_dedup, license_scan, line_dedup, manifest, masked_model, periodic_runs, personal_data, pieces, quality, simhash, source_mix, vector_search
 from gazelake.llm.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -69,3 +69,30 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every vector whose id is divisible by 20."""
     return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the one with the most periods, and digests of all runs and of the collapsed text."""
+    rank = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("s"), (-r["period"]).alias("p"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return (
+        periodic_runs.periodic_runs(documents)
+        .withColumn("top", F.array_max(rank))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            (-F.col("top.s")).alias("start"),
+            "top.length",
+            (-F.col("top.p")).alias("period"),
+            F.expr("1000 * top.length div -top.p").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def row_audit(documents: DataFrame, received: dict[str, Column]) -> DataFrame:
+    """Leaf, roots and proof digest of every document, and whether it belongs to the dataset with the values received."""
+    siblings = F.array_join(F.zip_with("before", "after", lambda b, a: F.concat(b, a)), "")
+    audited = manifest.audited_rows(documents, received)
+    return audited.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
