@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelake.llm import exact_dedup, license_scan, line_dedup, manifest, masked_model, periodic_runs, personal_data, pieces, quality, simhash, source_mix, vector_search
+from gazelake.llm import exact_dedup, license_scan, line_dedup, manifest, masked_model, periodic_runs, personal_data, pieces, quality, simhash, source_mix, vector_search, wrappers
 from gazelake.llm.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -71,6 +71,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article's text of every web page, and its length in characters."""
+    texts = wrappers.main_texts(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def periodic_run_report(documents: DataFrame) -> DataFrame:
     """Per document, its number of periodic runs, the one with the most periods, and digests of all runs and of the collapsed text."""
     rank = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("s"), (-r["period"]).alias("p"), r["length"].alias("length")))
