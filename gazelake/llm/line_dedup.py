@@ -27,6 +27,8 @@ from gazelake.llm.tables import stored
 
 MIN_WORDS = 50
 PLACE = ["doc_id", "doc", "at"]
+#: 8 MB; up to about ten million documents with cuts, few others are moved along with them.
+FILTER_BITS = 26
 
 
 def _document_key() -> list:
@@ -132,11 +134,34 @@ def _without(text: str | None, ranges) -> tuple[str | None, int]:
     return "\n".join(x for x, k in zip(lines, keep) if k), int((~keep).sum())
 
 
+def _maybe_in(keys: DataFrame, bits: int = FILTER_BITS):
+    """A test of key hashes that is true for all of ``keys`` (``hash long``) and for few others.
+
+    It is a Bloom filter of 2^``bits`` bits, so its size doesn't depend on the number of keys. With far more
+    keys than bits it lets everything through; callers must not rely on it to hold others back.
+    """
+    places = keys.select(F.explode(F.array("hash", F.xxhash64("hash"))).alias("h")).select(F.shiftrightunsigned("h", 64 - bits).alias("bit"))
+    words = places.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 AS int)))").alias("bits")).toPandas()
+    filled = np.zeros(1 << (bits - 6), np.uint64)
+    filled[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+
+    @F.pandas_udf("boolean")
+    def maybe(first: pd.Series, second: pd.Series) -> pd.Series:
+        found = np.ones(len(first), bool)
+        for h in (first, second):
+            bit = h.to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - bits)
+            found &= (filled[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return pd.Series(found)
+
+    return lambda h: maybe(h, F.xxhash64(h))
+
+
 def without_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with later copies of passages cut from ``text``, and a column ``removed_lines``.
 
     The first copy stays. A document that consists of copies only is left with an empty
-    text or blank lines. Null texts stay null.
+    text or blank lines. Null texts stay null. Only texts with something to cut are moved to
+    where their cuts are; the others stay in place.
     """
     cuts = later_copies(documents, min_words).groupBy("doc_id", "doc").agg(F.collect_list(F.struct("first_line", "last_line")).alias("ranges"))
     cuts = stored(cuts.select(F.struct("doc_id", "doc").alias("cut_key"), "ranges"), "line-ranges")
@@ -146,10 +171,12 @@ def without_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS)
         for texts, ranges in batches:
             yield pd.DataFrame([_without(t, r) for t, r in zip(texts, ranges)], columns=["text", "removed_lines"])
 
-    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
-    joined = documents.select(row.alias("row"), F.struct(*_document_key()).alias("key")).join(cuts, F.col("key") == F.col("cut_key"), "left")
-    done = joined.select("row", cut("row.text", "ranges").alias("cut"))
-    return done.select(*(F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in documents.columns), "cut.removed_lines")
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    maybe = _maybe_in(cuts.select(F.xxhash64("cut_key").alias("hash")))(F.xxhash64(F.struct(*_document_key())))
+    whole = documents.where(~maybe).select(*columns, F.lit(0).alias("removed_lines"))
+    moved = documents.where(maybe).select(F.struct(*columns).alias("row"), F.struct(*_document_key()).alias("key"))
+    done = moved.join(cuts, F.col("key") == F.col("cut_key"), "left").select("row", cut("row.text", "ranges").alias("cut"))
+    return done.select(*(F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in documents.columns), "cut.removed_lines").union(whole)
 
 
 def deduplicated_documents(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
