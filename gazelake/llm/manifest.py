@@ -167,4 +167,6 @@ def audited_rows(documents: DataFrame, received: Mapping[str, Column] | None = N
 def _in_trees(ranked: DataFrame) -> DataFrame:
     """Ranked leaves with their place from 0 and the size of their tree."""
     leaves = stored(ranked.withColumn("at", F.col("place") - 1).drop("place"), "leaves")
-    return leaves.join(leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("n")), "tree")
+    # written first, so that its size is known and the leaves aren't shuffled by tree
+    sizes = stored(leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("n")), "tree-sizes")
+    return leaves.join(sizes, "tree")
