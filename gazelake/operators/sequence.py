@@ -11,11 +11,14 @@ task outright.
 ``chunk_size`` consecutive line numbers. Lines are shuffled once, by chunk, and
 all per-line windows run inside a chunk. Each chunk is then summarised into one
 small row (its first and last state, its last counted reading, its last run
-start, its line count). A window over these summaries -- one row per chunk, so
-about ``1/chunk_size`` of the data -- carries values across chunk edges, and the
-carried values are joined back to the lines on the chunk key. The lines are
-already partitioned by that key, so only the small summary side moves (and
-adaptive execution broadcasts it when its measured size allows).
+start, its line count). A scan over these summaries carries values across chunk
+edges, and the carried values are joined back to the lines on the chunk key. The
+lines are written in buckets of that key in between, so only the small summary
+side moves (and adaptive execution broadcasts it when its measured size allows).
+
+A global order has no key to partition the summaries by. They are range-partitioned
+instead: each partition is scanned on its own, and one row per partition carries
+values from one partition to the next.
 
 Repeated deliveries of a line (same order key) are removed inside the chunk
 partitioning, so de-duplication costs no extra shuffle.
@@ -23,12 +26,12 @@ partitioning, so de-duplication costs no extra shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazelake.session import written_once
+from gazelake.session import written_in_buckets, written_once
 
 # Lines per chunk. A chunk is processed by one task, so this bounds the work of
 # the largest window task no matter how long a recording grows.
@@ -42,6 +45,50 @@ def _state_struct(state: str) -> Column:
     return F.struct(F.col(state).alias("v"))
 
 
+def with_earlier(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, str] | None = None,
+    lasts: Mapping[str, str] | None = None,
+    following: str | None = None,
+) -> DataFrame:
+    """Add values of all earlier rows with the same ``keys``, or of the whole table if there are none.
+
+    ``sums`` and ``lasts`` map new columns to those they add up, or whose latest
+    value they hold that isn't null. ``following`` names a column that tells whether a
+    later row exists. ``order`` must be unique and not null. Without keys the result also
+    has ``_gz_range``, the rows' partition, which further calls use again.
+    """
+    sums, lasts = dict(sums or {}), dict(lasts or {})
+    part = list(keys)
+    if not part:
+        part = ["_gz_range"]
+        if "_gz_range" not in rows.columns:  # else ranged by an earlier call
+            ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = written_once(ranged.withColumn("_gz_range", F.spark_partition_id()), "summaries")
+
+    def scanned(df: DataFrame, w) -> DataFrame:
+        before = w.rowsBetween(_U, -1)
+        new = {c: F.sum(of).over(before) for c, of in sums.items()}
+        new |= {c: F.last(of, ignorenulls=True).over(before) for c, of in lasts.items()}
+        return df.withColumns(new | ({following: F.lead(F.lit(True)).over(w)} if following else {}))
+
+    local = scanned(rows, Window.partitionBy(*part).orderBy(*order))
+    if keys:
+        return local.withColumns({c: F.coalesce(c, F.lit(0)) for c in sums})
+    place = F.struct(*order)
+    totals = [F.sum(of).alias(of) for of in sums.values()]
+    totals += [F.max_by(of, F.when(F.col(of).isNotNull(), place)).alias(of) for of in lasts.values()]
+    ranges = scanned(rows.groupBy("_gz_range").agg(F.count(F.lit(1)), *totals), Window.orderBy("_gz_range"))
+    new = [*sums, *lasts, *([following] if following else [])]
+    ranges = ranges.select("_gz_range", *(F.col(c).alias(f"{c}_range") for c in new))
+    joined = local.join(ranges, "_gz_range")
+    both = {c: F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_range", F.lit(0)) for c in sums}
+    both |= {c: F.coalesce(c, f"{c}_range") for c in new if c not in sums}
+    return joined.withColumns(both).drop(*(f"{c}_range" for c in new))
+
+
 def ordered_context(
     lines: DataFrame,
     *,
@@ -133,25 +180,23 @@ def ordered_context(
         )
         sums.append(F.min_by(F.col("_gz_payload"), F.col(minor)).alias("_gz_first_payload"))
 
-    # The lines feed two branches: the chunk summaries and the final join.
-    # Writing them once keeps the lines to one scan and one shuffle; nothing stays
-    # cached that a later run over a grown folder could pick up.
-    df = written_once(df, "sequence")
+    # The lines feed two branches: the chunk summaries and the final join. Both find
+    # them in buckets of their chunk; nothing stays cached that a later run over a
+    # grown folder could pick up.
+    df = written_in_buckets(df, "sequence", part)
 
     # One summary row per chunk, then carries across chunk edges.
     summary = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_gz_lines"), *sums)
-    cw = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in majors + [chunk]])
-    carry: dict[str, Column] = {"_gz_next_chunk": F.lead(F.lit(True)).over(cw)}
+    order = majors + [chunk]
+    offsets, lasts = {}, {}
     if with_seq:
-        carry["_gz_offset"] = F.coalesce(
-            F.sum("_gz_n").over(cw.rowsBetween(_U, -1)), F.lit(0)
-        ).cast("long")
+        offsets["_gz_offset"] = "_gz_n"
     if state is not None:
-        carry["_gz_prev_last_state"] = F.lag("_gz_last_state").over(cw)
+        lasts["_gz_prev_last_state"] = "_gz_last_state"
     if counted is not None:
-        carry["_gz_carry_c"] = F.last("_gz_last_c", ignorenulls=True).over(cw.rowsBetween(_U, -1))
-    summary = summary.withColumns(carry)
-    carried = list(carry)
+        lasts["_gz_carry_c"] = "_gz_last_c"
+    summary = with_earlier(summary, keys, order, offsets, lasts, "_gz_next_chunk")
+    carried = ["_gz_next_chunk", *offsets, *lasts]
     if run:
         first_is_start = F.col("_gz_first_state.v").eqNullSafe(F.lit(run_value)) & ~F.col(
             "_gz_prev_last_state.v"
@@ -163,10 +208,7 @@ def ordered_context(
                 F.when(F.col("_gz_first_is_start"), F.col("_gz_first_payload")),
             ),
         )
-        summary = summary.withColumn(
-            "_gz_carry_start",
-            F.last("_gz_chunk_last_start", ignorenulls=True).over(cw.rowsBetween(_U, -1)),
-        )
+        summary = with_earlier(summary, keys, order, lasts={"_gz_carry_start": "_gz_chunk_last_start"})
         carried += ["_gz_first_is_start", "_gz_carry_start"]
 
     df = df.join(summary.select(*part, *carried), on=part, how="inner")

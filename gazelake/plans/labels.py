@@ -12,11 +12,15 @@ table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazelake.functions.columns import is_export_file, normalise_code
 from gazelake.session import scratch_path
+from gazelake.sources.csv_exports import read_csv_files
 from gazelake.sources.landing import read_gaze_lines, read_questionnaire
 
 FORM_COLUMNS = [
@@ -207,3 +211,29 @@ def questionnaire_quarantine(
 
 def score_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_coverage_from(read_gaze_lines(spark, data_dir), read_questionnaire(spark, data_dir))
+
+
+#: Column of the questionnaire files -> column of the form table.
+FILE_COLUMNS = {
+    "Response": "response_id",
+    "Participant name": "participant",
+    "Total Score original": "score_original",
+    "Total Score extended": "score_extended",
+    "Comment": "comment",
+}
+
+
+def import_questionnaires(spark: SparkSession, files: Mapping[str, str], out_path: str | None = None) -> DataFrame:
+    """Load Windows-1252 questionnaire files, one for each wave, into one form table, written to ``out_path`` and read back.
+
+    Participants and comments stay exactly as they are in the files, line breaks and quotes included.
+    """
+    waves = []
+    for wave, file in files.items():
+        form = read_csv_files(spark, [file], list(FILE_COLUMNS), "cp1252").withColumnsRenamed(FILE_COLUMNS)
+        numbers = {"response_id": F.col("response_id").cast("long")} | {c: F.col(c).cast("double") for c in ("score_original", "score_extended")}
+        waves.append(form.withColumns(numbers).withColumn("wave", F.lit(wave)))
+    path = out_path or scratch_path(spark, "imported-forms")
+    forms = reduce(DataFrame.unionByName, waves)
+    forms.select("response_id", "wave", "participant", "score_original", "score_extended", "comment").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

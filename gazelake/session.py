@@ -67,3 +67,17 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_in_buckets(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Like ``written_once``, in one bucket of files for each shuffle partition, by the hash of ``keys``.
+
+    Aggregations and joins on ``keys`` then read the rows where they are, without another shuffle.
+    """
+    spark = df.sparkSession
+    path, table = scratch_path(spark, name), f"{name}_{uuid.uuid4().hex}".replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(table)
+    written = spark.read.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the catalog's entry only; the files at ``path`` stay
+    return written

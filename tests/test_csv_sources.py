@@ -3,6 +3,8 @@
 import os
 
 from gazelake.functions.columns import cohort_of
+from gazelake.plans.ingest import import_export_folder
+from gazelake.plans.labels import import_questionnaires
 from gazelake.sources.csv_exports import scan_csv_dir, scan_questionnaire
 
 
@@ -37,3 +39,30 @@ def test_questionnaire_windows_1252(spark, tmp_path):
     df = scan_questionnaire(spark, str(p))
     assert df.columns == ["Total Score extended", "Comment’s"]
     assert df.first()[1] == "café’€"
+
+
+def test_every_csv_file_of_the_folder_is_read_by_record(spark, tmp_path):
+    _write(tmp_path / "_a.csv", 'Event value,Participant name,Gaze event duration\n"two\nlines, ""quoted""", P1 ,"1,5"\n<NA>,"NA",1.#IND\n')
+    _write(tmp_path / ".b 50%.csv", "\ufeffParticipant name,Event value\r\nP2,null\r\n\r\nP3,none\r\n")
+    _write(tmp_path / "empty.csv", "")
+    _write(tmp_path / "header_letter.csv", "Participant name,Sensor\n")
+    rows = import_export_folder(spark, str(tmp_path)).orderBy("file_name", "position").collect()
+    assert [(r.file_name, r.position, r.participant, r.event_value, r.gaze_duration, r.sensor) for r in rows] == [
+        (".b 50%.csv", 1, "P2", None, None, None),
+        (".b 50%.csv", 2, "P3", "none", None, None),
+        ("_a.csv", 1, " P1 ", 'two\nlines, "quoted"', 1.5, None),
+        ("_a.csv", 2, None, None, None, None),
+    ]
+
+
+def test_comments_keep_line_breaks_quotes_and_spaces(spark, tmp_path):
+    # Made-up comments with everything that a CSV reader can trip over.
+    comments = ['a "b", c\n"a"', "   ", "caf\u00e9 \u2019\u20ac", "end\r\n\n", '"', "n/a", ","]
+    header = "Response,Participant name,Total Score original,Total Score extended,Comment\n"
+    quoted = ['"' + c.replace('"', '""') + '"' for c in comments]
+    for k, wave in enumerate(("pre", "post")):
+        _write(tmp_path / f"{wave}.csv", header + "".join(f"{2 * i + k}, p{i},,{i}.5,{q}\n" for i, q in enumerate(quoted)), "cp1252")
+    rows = import_questionnaires(spark, {w: str(tmp_path / f"{w}.csv") for w in ("pre", "post")}).orderBy("response_id").collect()
+    want = [None if c == "n/a" else c for c in comments for _ in "12"]
+    assert [r.comment for r in rows] == want and [r.wave for r in rows] == ["pre", "post"] * len(comments)
+    assert rows[2].participant == " p1" and rows[2].score_original is None and rows[2].score_extended == 1.5

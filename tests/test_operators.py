@@ -17,6 +17,7 @@ from gazelake.operators.folds import (
     stratified_split,
 )
 from gazelake.operators.ranking import dense_position
+from gazelake.operators.sequence import with_earlier
 from gazelake.operators.stats import box_stats, correlation_matrix, standardize
 
 
@@ -50,6 +51,21 @@ def test_dense_position_matches_sort(spark):
     assert list(glob["position"]) == list(range(1, 501))
 
 
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_earlier_rows_are_carried_over_ranges_and_keys(spark, keys):
+    rng = np.random.default_rng(2)
+    pdf = pd.DataFrame({"k": rng.integers(0, 3, 300), "o": rng.permutation(300), "n": rng.integers(1, 9, 300)})
+    df = spark.createDataFrame(pdf).withColumn("v", F.when(F.col("n") > 6, F.struct("o"))).repartition(5)
+    got = with_earlier(df, keys, ["o"], {"sum": "n"}, {"last": "v"}, "more").orderBy("o").collect()
+    assert len(got) == 300
+    for k in range(3) if keys else [None]:
+        group = [r for r in got if k in (None, r.k)]
+        total, last = 0, None
+        for i, r in enumerate(group):
+            assert (r["sum"], r["last"] and r["last"].o, r["more"] is not None) == (total, last, i < len(group) - 1)
+            total, last = total + r.n, r.o if r.n > 6 else last
+
+
 def test_kfold_sizes(spark):
     df = spark.createDataFrame([(i,) for i in range(13)], "i int")
     sizes = kfold_assign(df, ["i"], 5).groupBy("fold").count().orderBy("fold").toPandas()
