@@ -4,13 +4,14 @@ The training table (one row per labelled recording) is computed once per job
 and written once; fold and split assignments are columns on it. Classifiers treat
 each score value as a class and predict score values; regressors predict the
 extended score. Linear models (least squares, Bayesian ridge) are solved from
-per-fold moments in one aggregation; tree models are MLlib estimators or the
-extremely randomised forest of :mod:`gazelake.ml.extra_trees`.
+per-fold moments in one aggregation; trees grow for all folds at once
+(:mod:`gazelake.ml.grown_trees`, :mod:`gazelake.ml.extra_trees`).
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import numpy as np
 
@@ -20,14 +21,13 @@ from pyspark.sql import types as T
 
 from gazelake.functions.columns import normalise_code
 from gazelake.ml.extra_trees import ExtraTreesClassifier
+from gazelake.ml.grown_trees import GROUP_ROWS, Forest, Task, tree_predictions, tree_votes
 from gazelake.ml.linear import BayesianRidge, LeastSquares, fold_errors_from_moments, moments_by
-from gazelake.ml.trees import MLlibClassifier, MLlibRegressor, ScoreClasses
+from gazelake.ml.trees import MLlibClassifier, MLlibRegressor
 from gazelake.ml.validation import (
     BAYESIAN_RIDGE_GRID,
-    DEFAULT_PARALLELISM,
     accuracy,
     cross_val_predict,
-    parallel_map,
     regression_error,
     sample_grid,
 )
@@ -65,52 +65,37 @@ def _kfolds(training: DataFrame, k: int) -> DataFrame:
     return written_once(kfold_assign(training, RECORDING_KEYS, k), "model-input")
 
 
-def _classifier(kind: str, features=FEATURE_COLUMNS):
-    if kind == "extra_trees":
-        return ExtraTreesClassifier(features, TARGET, trees=1000, max_depth=4, max_features=3, seed=0)
-    if kind == "decision_tree":
-        return MLlibClassifier("decision_tree", features, TARGET, seed=0)
-    if kind == "random_forest":
-        return MLlibClassifier("random_forest", features, TARGET, seed=RF_SEED, trees=100, subset="3")
-    raise ValueError(kind)
+#: Fully grown trees, and boosted trees of three levels.
+FORESTS = {
+    "decision_tree": Forest(classify=True),
+    "random_forest": Forest(classify=True, trees=100, per_split=3, bootstrap=True, seed=RF_SEED),
+}
+REGRESSION_FORESTS = {
+    "decision_tree": Forest(classify=False),
+    "random_forest": Forest(classify=False, trees=100, bootstrap=True),
+    "gradient_boosting": Forest(classify=False, max_depth=3, stages=100),
+}
+
+
+def _fold_tasks(folds: DataFrame, features=FEATURE_COLUMNS) -> list[Task]:
+    ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
+    return [Task(int(f), F.col("fold") == f, features) for f in ids]
 
 
 def classifier_fold_scores(folds: DataFrame, kind: str) -> DataFrame:
     """(fold, test_rows, accuracy) of one classifier over the stratified folds."""
     if kind == "extra_trees":
-        preds = _classifier(kind).cross_val_predict(folds, "fold")
+        est = ExtraTreesClassifier(FEATURE_COLUMNS, TARGET, trees=1000, max_depth=4, max_features=3, seed=0)
+        preds = est.cross_val_predict(folds, "fold")
     else:
-        preds = cross_val_predict(folds, lambda tr: _classifier(kind).fit(tr))
+        preds = tree_predictions(folds, TARGET, _fold_tasks(folds), FORESTS[kind]).withColumnsRenamed({"task": "fold", "label": TARGET})
     return accuracy(preds, TARGET).select(F.col("fold").cast("int"), "test_rows", "accuracy")
 
 
 def all_classifier_fold_scores(folds: DataFrame, kinds=CLASSIFIERS) -> DataFrame:
-    """(model, fold, test_rows, accuracy) for several classifiers over the same folds.
-
-    Every (model, fold) fit is one task of a single bounded pool of driver
-    threads, so fits of different models overlap without nesting pools.
-    """
-    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
-    tasks = [(k, f) for k in kinds for f in fold_ids]
-
-    def fit(task):
-        kind, f = task
-        est = _classifier(kind)
-        if kind == "extra_trees":
-            est.seed = est.seed + int(f)
-        model = est.fit(folds.filter(F.col("fold") != f))
-        return model.transform(folds.filter(F.col("fold") == f)).select(
-            F.lit(kind).alias("model"), "fold", TARGET, "prediction"
-        )
-
-    preds = parallel_map(fit, tasks, parallelism=2 * DEFAULT_PARALLELISM)
-    union = preds[0]
-    for p in preds[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("model", "fold").agg(
-        F.count(F.lit(1)).cast("long").alias("test_rows"),
-        F.avg((F.col("prediction") == F.col(TARGET)).cast("double")).alias("accuracy"),
-    ).select("model", F.col("fold").cast("int"), "test_rows", "accuracy")
+    """(model, fold, test_rows, accuracy) for several classifiers over the same folds."""
+    parts = [classifier_fold_scores(folds, kind).select(F.lit(kind).alias("model"), "*") for kind in kinds]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def regressor_fold_scores(folds: DataFrame, kind: str, features=FEATURE_COLUMNS) -> DataFrame:
@@ -122,49 +107,18 @@ def regressor_fold_scores(folds: DataFrame, kind: str, features=FEATURE_COLUMNS)
         return spark.createDataFrame(
             [(f, n, float(mse) ** 0.5) for f, n, mse in rows], "fold int, test_rows bigint, rmse double"
         )
-    preds = cross_val_predict(folds, lambda tr: MLlibRegressor(kind, features, TARGET, seed=0).fit(tr))
+    if kind == "gradient_boosting" and folds.count() > GROUP_ROWS:
+        # Each stage needs all rows, so beyond one task's memory the stages are MLlib trees.
+        preds = cross_val_predict(folds, lambda tr: MLlibRegressor(kind, features, TARGET, seed=0).fit(tr))
+    else:
+        preds = tree_predictions(folds, TARGET, _fold_tasks(folds, features), REGRESSION_FORESTS[kind]).withColumnsRenamed({"task": "fold", "label": TARGET})
     return regression_error(preds, TARGET).select(F.col("fold").cast("int"), "test_rows", "rmse")
 
 
-# Slowest fits first, so the pool is not left waiting on a late boosting run.
-_FIT_ORDER = ["gradient_boosting", "random_forest", "decision_tree"]
-
-
 def all_regressor_fold_scores(folds: DataFrame, kinds=REGRESSORS, features=FEATURE_COLUMNS) -> DataFrame:
-    """(model, fold, test_rows, rmse) for several regressors over the same folds.
-
-    Linear models come from per-fold moments. Every (tree model, fold) fit is
-    one task of a single pool of driver threads, longest first, so the number
-    of concurrent fits stays bounded and boosting's sequential stages overlap
-    with everything else.
-    """
-    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
-    tree_kinds = [k for k in _FIT_ORDER if k in kinds]
-    tasks = [(k, f) for k in tree_kinds for f in fold_ids]
-
-    def fit(task):
-        kind, f = task
-        model = MLlibRegressor(kind, features, TARGET, seed=0).fit(folds.filter(F.col("fold") != f))
-        return model.transform(folds.filter(F.col("fold") == f)).withColumn("model", F.lit(kind))
-
-    preds = parallel_map(fit, tasks, parallelism=2 * DEFAULT_PARALLELISM)
-    parts = []
-    if preds:
-        union = preds[0]
-        for p in preds[1:]:
-            union = union.unionByName(p)
-        err = union.groupBy("model", "fold").agg(
-            F.count(F.lit(1)).cast("long").alias("test_rows"),
-            F.sqrt(F.avg(F.pow(F.col(TARGET) - F.col("prediction"), 2))).alias("rmse"),
-        )
-        parts.append(err.select("model", F.col("fold").cast("int"), "test_rows", "rmse"))
-    for kind in kinds:
-        if kind not in tree_kinds:
-            parts.append(regressor_fold_scores(folds, kind, features).withColumn("model", F.lit(kind)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model", "fold", "test_rows", "rmse")
+    """(model, fold, test_rows, rmse) for several regressors over the same folds."""
+    parts = [regressor_fold_scores(folds, kind, features).select(F.lit(kind).alias("model"), "*") for kind in kinds]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _all_regressor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,36 +128,29 @@ def _all_regressor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_ranking(training: DataFrame, split: DataFrame) -> DataFrame:
     """Random-forest importances on the training split, with per-tree spread and rank."""
     train = split.filter(F.col("split") == "train")
-    fitted = _classifier("random_forest").fit(train)
-    model = fitted.model
-    imp = model.featureImportances.toArray()
-    per_tree = [t.featureImportances.toArray() for t in model.trees]
-    std = np.std(np.array(per_tree), axis=0) if per_tree else np.zeros(len(FEATURE_COLUMNS))
-    rows = sorted(
-        ((FEATURE_COLUMNS[i], float(imp[i]), float(std[i])) for i in range(len(FEATURE_COLUMNS))),
-        key=lambda r: (-r[1], r[0]),
-    )
+    if train.count() > GROUP_ROWS:
+        # The upper levels of such trees are MLlib's, and so are their gains.
+        model = MLlibClassifier("random_forest", FEATURE_COLUMNS, TARGET, seed=RF_SEED).fit(train).model
+        gains = np.array([t.featureImportances.toArray() for t in model.trees])
+    else:
+        task = Task(0, F.col("split") != "train", FEATURE_COLUMNS)
+        trees = tree_votes(split, TARGET, [task], FORESTS["random_forest"]).where("row < 0")
+        gains = np.array([r["importances"] for r in trees.select("importances").collect()])
+    rows = zip(FEATURE_COLUMNS, gains.mean(0).tolist(), gains.std(0).tolist())
+    ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
     # One row per feature: fifteen model-derived values.
     return training.sparkSession.createDataFrame(
-        [(f, i, s, r + 1) for r, (f, i, s) in enumerate(rows)],
+        [(f, i, s, r + 1) for r, (f, i, s) in enumerate(ranked)],
         "feature string, importance double, std double, rank int",
     )
 
 
 def sweep(split: DataFrame, ranking: DataFrame, ks=SWEEP_KS) -> DataFrame:
-    """Test RMSE of the random forest refitted on the top-k features, for each k."""
+    """Test RMSE of the random forest refitted on the top-k features, for each k; all forests grow in one job."""
     order = [r["feature"] for r in ranking.orderBy("rank").collect()]
-    train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
-    classes = ScoreClasses(train, TARGET)
-
-    def score(k: int):
-        fitted = _classifier("random_forest", order[:k]).fit(train, classes)
-        err = regression_error(fitted.transform(test), TARGET, by=None).first()
-        return (k, float(err["rmse"]))
-
-    out = parallel_map(score, list(ks))
-    return split.sparkSession.createDataFrame(out, "k int, rmse double")
+    tasks = [Task(k, F.col("split") != "train", order[:k]) for k in ks]
+    preds = tree_predictions(split, TARGET, tasks, FORESTS["random_forest"])
+    return regression_error(preds.withColumnRenamed("task", "fold"), "label").select(F.col("fold").cast("int").alias("k"), "rmse").orderBy("k")
 
 
 def choose_features(sweep_df: DataFrame, ranking: DataFrame) -> DataFrame:
