@@ -1,9 +1,11 @@
 """Exact vector search against brute force, and segmentations against all of a word's."""
 
 import os
+import time
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from gazelake.llm import pieces, queries, vector_search
@@ -44,6 +46,18 @@ def test_the_best_segmentations_come_in_order(model):
         assert next(pieces.Encoder(model, 4).encode([text]))[1] == pytest.approx(want)
 
 
+def test_common_words_are_single_pieces_and_long_lines_are_fast(model):
+    encoder = pieces.Encoder(model, 3)
+    own = sentencepiece.SentencePieceProcessor(model_file=queries.piece_model_file())
+    for text in ("The quick brown fox jumps over the lazy dog", "a house with a green garden and 17 trees"):
+        ids, scores, _ = next(encoder.encode([text]))
+        assert len(ids) <= len(own.encode(text)) and scores == sorted(scores, reverse=True)
+    assert [model.texts[i] for i in next(encoder.encode(["The people"]))[0]] == [b" The", b" people"]
+    start = time.perf_counter()
+    assert len(next(encoder.encode(["-" * 10000]))[1]) == 3
+    assert time.perf_counter() - start < 5
+
+
 def test_decoding_gives_every_text_back(spark, model):
     texts = ["", " ", "the cat  sat\n on ▁ mat ", "  ☃ü▁▁x\t", "\0x", "word" * 5000, None, "a" * 39 + " b"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
