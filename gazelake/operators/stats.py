@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,22 +38,45 @@ def standardize(df: DataFrame, cols: Sequence[str], fit_on: Column | None = None
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols``, over rows where both are non-null.
 
-    Each row gives its complete pairs, which one aggregation with partial sums turns into
-    moments. r is null with fewer than two complete rows or a zero variance. Returns
-    ``(col_a, col_b, r)``, one row per ordered pair.
+    Every partition reads its rows once and gives the pairs' moments, taken around the columns'
+    means so that they don't cancel out. r is null with fewer than two complete rows, or where either
+    column is constant on them. Returns ``(col_a, col_b, r)``, one row per ordered pair.
     """
-    value = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in cols}
-    pairs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), value[a].alias("a"), value[b].alias("b")) for a in cols for b in cols]
-    both = F.col("a").isNotNull() & F.col("b").isNotNull()
-    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
-    m = df.select(F.inline(F.array(*pairs))).groupBy("col_a", "col_b").agg(
-        F.regr_sxx(b, a).alias("aa"), F.regr_syy(b, a).alias("bb"), F.regr_sxy(b, a).alias("ab"), F.count_if(both).alias("n")
-    )
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("ab") / F.sqrt(F.col("aa") * F.col("bb"))))
-    # An empty table has no rows to group, but every pair appears.
-    every = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
-    r = F.when((F.col("n") >= 2) & (F.col("aa") > 0) & (F.col("bb") > 0), r)
-    return every.join(m.select("col_a", "col_b", r.alias("r")), ["col_a", "col_b"], "left")
+    names = list(cols)
+    value = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in names]
+    data = df.select(*value)
+    means = [m or 0.0 for m in data.agg(*(F.avg(c) for c in names)).first()]
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shape = (len(names), len(names))
+        sums, low, high = np.zeros((4, *shape)), np.full(shape, np.inf), np.full(shape, -np.inf)
+        for batch in batches:
+            x = batch.to_numpy(float)
+            there = ~np.isnan(x)
+            centred = np.where(there, x - means, 0.0)
+            mask = there.astype(float)
+            sums += mask.T @ mask, centred.T @ mask, (centred**2).T @ mask, centred.T @ centred
+            for k in range(len(names)):  # of each column, where column k isn't null
+                some = x[there[:, k]]
+                low[:, k] = np.fmin(low[:, k], np.fmin.reduce(some, initial=np.inf))
+                high[:, k] = np.fmax(high[:, k], np.fmax.reduce(some, initial=-np.inf))
+        a, b = np.indices(shape).reshape(2, -1)
+        parts = dict(zip(("n", "x", "xx", "xy", "low", "high"), [*sums, low, high]))
+        yield pd.DataFrame({"a": a, "b": b} | {k: v.ravel() for k, v in parts.items()})
+
+    schema = "a int, b int, n double, x double, xx double, xy double, low double, high double"
+    total = data.mapInPandas(moments, schema).groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in ("n", "x", "xx", "xy")), F.min("low").alias("low"), F.max("high").alias("high"))
+    rows = {(r.a, r.b): r for r in total.collect()}  # one per pair of columns
+
+    def r(a: int, b: int) -> float | None:
+        one, other = rows.get((a, b)), rows.get((b, a))
+        if one is None or one.n < 2 or one.low >= one.high or other.low >= other.high:
+            return None
+        spread = (one.xx - one.x**2 / one.n) * (other.xx - other.x**2 / one.n)
+        return max(-1.0, min(1.0, (one.xy - one.x * other.x / one.n) / spread**0.5)) if spread > 0 else None
+
+    pairs = [(names[a], names[b], r(a, b)) for a in range(len(names)) for b in range(len(names))]
+    return df.sparkSession.createDataFrame(pairs, "col_a string, col_b string, r double")
 
 
 def score_summary(scores: DataFrame, by: str, value: str, prefix: str) -> DataFrame:

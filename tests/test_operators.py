@@ -218,3 +218,19 @@ def test_fold_errors_from_moments_match_explicit_fits(spark):
         pred = b + te[cols].to_numpy() @ w
         assert n == len(te)
         assert math.isclose(mse, float(np.mean((te.y - pred) ** 2)), rel_tol=1e-6)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_constant_columns_correlate_with_nothing(spark, partitions):
+    rng = np.random.default_rng(6)
+    pdf = pd.DataFrame({"one": 1.0, "tenth": 0.1, "x": rng.normal(1e6, 1, 147), "y": rng.normal(size=147)})
+    pdf.loc[::5, "y"] = np.nan
+    pdf["x_where_y"] = np.where(pdf["y"].isna(), pdf["x"], 3.3)  # constant only where y is there
+    got = {(r.col_a, r.col_b): r.r for r in correlation_matrix(spark.createDataFrame(pdf).repartition(partitions), list(pdf)).collect()}
+    want = pdf.corr()
+    for (a, b), r in got.items():
+        if {a, b} & {"one", "tenth"} or {a, b} == {"y", "x_where_y"}:
+            assert r is None, (a, b)
+        else:
+            assert r == pytest.approx(want.loc[a, b], abs=1e-6)
+    assert len(got) == 25
