@@ -30,7 +30,9 @@ PATTERNS = {
 #: A word of five characters or more that has a digit: what an identifier may look like.
 CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{5,}+"
 DISCOVERED = "identifier"
-ROUNDS = 3
+#: Keys and tokens are known by their shape at first: long, with letters and digits, and hardly a character twice in a row.
+SECRET = r"^(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z].*[A-Za-z])(?!.*(.)\1\1)[A-Za-z0-9_-]{16,}$"
+SECRET_CHARACTERS = 8
 MIN_SCORE = 0.5
 MIN_VALUES = 3
 #: Characters around a value in which its patterns are looked for.
@@ -130,28 +132,36 @@ def pattern_totals(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     return patterns.join(totals, "words").select("pattern", "total")
 
 
-def discovered_values(found: DataFrame, documents: DataFrame, rounds: int, min_score: float, min_values: int) -> DataFrame:
-    """``value`` of each candidate that reliable patterns point to."""
-    known = [found.select(F.explode(k).alias("p"), F.lit(1.0).alias("seed")) for k in PATTERNS]
-    graph = found.select(F.explode("candidate").alias("p"), F.lit(0.0).alias("seed"))
+def discovered_values(found: DataFrame, documents: DataFrame, min_score: float, min_values: int) -> DataFrame:
+    """``value`` of each candidate that reliable patterns point to.
+
+    Seeds are the entities found by their form and candidates that look like secrets. Rounds go on until one trusts no further value.
+    """
+    varied = F.size(F.array_distinct(F.split("p.value", ""))) >= SECRET_CHARACTERS
+    secret = (F.col("p.value").rlike(SECRET) & varied).cast("double")
+    known = [found.select(F.explode(k).alias("p")).select("p", F.lit(1.0).alias("seed"), F.lit(True).alias("base")) for k in PATTERNS]
+    graph = found.select(F.explode("candidate").alias("p")).select("p", secret.alias("seed"), F.lit(False).alias("base"))
     for more in known:
         graph = graph.unionByName(more)
-    graph = graph.select(F.explode("p.patterns").alias("pattern"), "p.value", "seed")
-    edges = stored(graph.groupBy("pattern", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "pattern-values")
+    graph = graph.select(F.explode("p.patterns").alias("pattern"), "p.value", "seed", "base")
+    edges = stored(graph.groupBy("pattern", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"), F.max("base").alias("base")), "pattern-values")
     # only words next to several different values can become patterns
     several = stored(edges.groupBy("pattern").count().where(F.col("count") >= min_values).select("pattern"), "patterns")
     edges = stored(edges.join(stored(pattern_totals(documents, several), "pattern-totals"), "pattern"), "pattern-graph")
-    trust = edges.withColumn("trust", F.col("seed"))
-    for _ in range(rounds):
+    trust, trusted = edges.withColumn("trust", F.col("seed")), -1
+    while True:
         support = F.sum(F.when(F.col("trust") >= min_score, 1).otherwise(0))
         scores = trust.groupBy("pattern").agg((F.sum(F.col("n") * F.col("trust")) / F.max("total")).alias("score"), support.alias("support"))
         scores = stored(scores.where((F.col("score") >= min_score) & (F.col("support") >= min_values)).select("pattern", "score"), "pattern-scores")
         best = stored(edges.join(scores, "pattern").groupBy("value").agg(F.max("score").alias("best")), "value-scores")
-        trust = stored(edges.join(best, "value", "left").withColumn("trust", F.greatest("seed", F.coalesce("best", F.lit(0.0)))).drop("best"), "trust")
-    return trust.groupBy("value").agg(F.max("seed").alias("seed"), F.max("trust").alias("trust")).where((F.col("seed") == 0) & (F.col("trust") >= min_score)).select("value")
+        trust = edges.join(best, "value", "left").withColumn("best", F.coalesce("best", F.lit(0.0)))
+        trust = stored(trust.withColumn("trust", F.greatest("seed", "best")), "trust")
+        before, trusted = trusted, trust.where(F.col("best") >= min_score).select("value").distinct().count()
+        if trusted <= before:
+            return trust.where(~F.col("base") & (F.col("best") >= min_score)).select("value").distinct()
 
 
-def personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE, min_values: int = MIN_VALUES) -> DataFrame:
+def personal_data(documents: DataFrame, min_score: float = MIN_SCORE, min_values: int = MIN_VALUES) -> DataFrame:
     """``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans`` for each document.
 
     ``spans`` lists kind:start:end by kind and start, discovered identifiers last;
@@ -159,7 +169,7 @@ def personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: float =
     identifier needs a pattern with ``min_values`` trusted values and a score of ``min_score``.
     """
     found = entities(documents)
-    values = stored(discovered_values(found, documents, rounds, min_score, min_values), "discovered")
+    values = stored(discovered_values(found, documents, min_score, min_values), "discovered")
     inside = F.exists(F.concat(*PATTERNS), lambda b: (b["start"] < F.col("p.end")) & (F.col("p.start") < b["end"]))
     more = found.select("row", *PATTERNS, F.explode("candidate").alias("p")).where(~inside).select("row", "p.*")
     more = more.join(values, "value").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("more"))
