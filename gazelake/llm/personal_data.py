@@ -13,7 +13,9 @@ be patterns are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazelake.llm.tables import stored
@@ -37,6 +39,8 @@ MIN_SCORE = 0.5
 MIN_VALUES = 3
 #: Characters around a value in which its patterns are looked for.
 REACH = 200
+#: Matches that are placed together. As each takes two characters or more and one parts it from the next, a block is longer than ``REACH``.
+BLOCK = 128
 #: Hash values that sort out most word sequences which are no pattern, before they are counted.
 SLOTS = 1 << 20
 PLACES = "array<struct<start:int,end:int,value:string,patterns:array<string>>>"
@@ -49,32 +53,63 @@ def _patterns(before: Column, after: Column) -> Column:
     """
     words = F.split(F.lower(F.right(before, F.lit(REACH))), r"\s+")
     words = F.when(F.length(before) > REACH, F.slice(words, 2, REACH)).otherwise(words)  # the first may be cut
-    one, two, three = (F.try_element_at(words, F.lit(-k)) for k in (2, 3, 4))
     following = F.lower(F.regexp_extract(F.left(after, F.lit(REACH)), r"^\S*+\s++(\S++)\s", 1))
-    found = F.array(one, F.concat_ws(" ", two, one), F.concat_ws(" ", three, two, one), F.concat(following, F.lit(" ")))
-    return F.filter(F.array_distinct(found), lambda p: F.trim(p) != "")
+
+    def found(words: Column) -> Column:
+        one, two, three = (F.try_element_at(words, F.lit(-k)) for k in (2, 3, 4))
+        return F.array(one, F.concat_ws(" ", two, one), F.concat_ws(" ", three, two, one), F.concat(following, F.lit(" ")))
+
+    return F.filter(F.array_distinct(_with(words, found)), lambda p: F.trim(p) != "")
 
 
 def _places(text: Column, pattern: str) -> Column:
-    """Matches as structs of start, end (code points, exclusive), value and patterns."""
+    """Matches as structs of start, end (code points, exclusive), value and patterns.
+
+    An array that grows by one element is copied each time, so matches are placed in blocks of ``BLOCK``.
+    """
     text = F.concat(text, F.lit(" "))  # ends the last word
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     rest = F.zip_with(F.slice(between, F.lit(2), F.size(values)), F.slice(values, F.lit(2), F.size(values)), lambda b, v: F.concat(b, F.coalesce(v, F.lit(""))))
     after = F.zip_with(rest, F.slice(between, F.lit(3), F.size(values)), lambda r, b: F.concat(r, F.coalesce(b, F.lit(""))))
     steps = F.arrays_zip(F.slice(between, F.lit(1), F.size(values)).alias("before"), values.alias("value"), after.alias("after"))
-    start = F.struct(F.array().cast(PLACES).alias("places"), F.lit("").alias("before"))
+    return _with(steps, lambda steps: _with(_blocks(steps), lambda blocks: F.flatten(F.zip_with(blocks, _block_starts(blocks), _placed))))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(steps: Column) -> Column:
+    """Steps in blocks, each with the one before it."""
+    firsts = F.filter(F.sequence(F.lit(1), F.size(steps) + 1, F.lit(BLOCK)), lambda first: first <= F.size(steps))
+    earlier = lambda first: F.when(first > BLOCK, F.slice(steps, F.greatest(first - BLOCK, F.lit(1)), F.lit(BLOCK)))
+    return F.transform(firsts, lambda first: F.struct(F.slice(steps, first, F.lit(BLOCK)).alias("steps"), earlier(first).alias("earlier")))
+
+
+def _block_starts(blocks: Column) -> Column:
+    """The number of characters before each block."""
+    length = lambda block: F.aggregate(block["earlier"], F.lit(0), lambda n, s: n + F.length(s["before"]) + F.length(s["value"]))
+    add = lambda starts, n: F.concat(starts, F.array(F.coalesce(F.try_element_at(starts, F.lit(-1)), F.lit(0)) + F.coalesce(n, F.lit(0))))
+    return F.aggregate(F.transform(blocks, length), F.array().cast("array<int>"), add)
+
+
+def _placed(block: Column, first: Column) -> Column:
+    """The places of one block, whose text begins at ``first``."""
+    earlier = F.array_join(F.transform(block["earlier"], lambda s: F.concat(s["before"], s["value"])), "")
+    so_far = F.coalesce(F.right(earlier, F.lit(REACH + 1)), F.lit(""))
+    start = F.struct(F.array().cast(PLACES).alias("places"), first.alias("end"), so_far.alias("before"))
 
     def add(done: Column, step: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done["places"], F.lit(-1))["end"], F.lit(0)) + F.length(step["before"])
+        start = done["end"] + F.length(step["before"])
+        end = start + F.length(step["value"])
         before = F.concat(done["before"], step["before"])
-        place = F.struct(
-            start.alias("start"), (start + F.length(step["value"])).alias("end"), step["value"].alias("value"), _patterns(before, step["after"]).alias("patterns")
-        )
+        place = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"), _patterns(before, step["after"]).alias("patterns"))
         so_far = F.right(F.concat(before, step["value"]), F.lit(REACH + 1))
-        return F.struct(F.concat(done["places"], F.array(place)).alias("places"), so_far.alias("before"))
+        return F.struct(F.concat(done["places"], F.array(place)).alias("places"), end.alias("end"), so_far.alias("before"))
 
-    return F.aggregate(steps, start, add, lambda done: done["places"])
+    return F.aggregate(block["steps"], start, add, lambda done: done["places"])
 
 
 def _passes(kind: str, value: Column) -> Column:
@@ -161,6 +196,17 @@ def discovered_values(found: DataFrame, documents: DataFrame, min_score: float,
             return trust.where(~F.col("base") & (F.col("best") >= min_score)).select("value").distinct()
 
 
+def outside(places: DataFrame, taken: DataFrame) -> DataFrame:
+    """Those ``places`` (row, start, end) that overlap none of the ``taken`` ones of their row."""
+    both = places.withColumn("taken", F.lit(False)).unionByName(taken.withColumn("taken", F.lit(True)))
+    of_row = Window.partitionBy("row").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    last_end = F.max(F.when(F.col("taken"), F.col("end"))).over(of_row.orderBy("start"))
+    next_start = F.min(F.when(F.col("taken"), F.col("start"))).over(of_row.orderBy(F.desc("start")))
+    both = both.withColumns({"last_end": last_end, "next_start": next_start})
+    free = (F.coalesce("last_end", F.lit(0)) <= F.col("start")) & (F.coalesce("next_start", "end") >= F.col("end"))
+    return both.where(~F.col("taken") & free).select("row", "start", "end")
+
+
 def personal_data(documents: DataFrame, min_score: float = MIN_SCORE, min_values: int = MIN_VALUES) -> DataFrame:
     """``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans`` for each document.
 
@@ -170,9 +216,9 @@ def personal_data(documents: DataFrame, min_score: float = MIN_SCORE, min_values
     """
     found = entities(documents)
     values = stored(discovered_values(found, documents, min_score, min_values), "discovered")
-    inside = F.exists(F.concat(*PATTERNS), lambda b: (b["start"] < F.col("p.end")) & (F.col("p.start") < b["end"]))
-    more = found.select("row", *PATTERNS, F.explode("candidate").alias("p")).where(~inside).select("row", "p.*")
-    more = more.join(values, "value").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("more"))
+    more = found.select("row", F.explode("candidate").alias("p")).select("row", "p.start", "p.end", "p.value").join(values, "value")
+    more = outside(more.select("row", "start", "end"), found.select("row", F.explode(F.concat(*PATTERNS)).alias("p")).select("row", "p.start", "p.end"))
+    more = more.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("more"))
 
     def listed(kind: str, places: Column) -> Column:
         return F.transform(places, lambda p: F.concat_ws(":", F.lit(kind), p["start"], p["end"]))
