@@ -361,6 +361,40 @@ def unlabelled_recording_scores(spark: SparkSession, data_dir: str, out_path: st
     return spark.read.parquet(path)
 
 
+def unseen_predictions_from(features: DataFrame, forms: DataFrame, k: int = 10) -> DataFrame:
+    """Each labelled participant's score, predicted by a model of the participants in other folds.
+
+    Features are scaled by the fitted rows alone. ``baseline`` is those rows' mean score.
+    """
+    rows = filled_features(labelled_features(features, forms)).withColumn("participant", normalise_code("participant"))
+    folds = written_once(group_kfold_assign(written_once(rows, "model-input"), "participant", k), "folds")
+    edges = [f(c).alias(f"{n}_{c}") for c in FEATURE_COLUMNS for n, f in (("min", F.min), ("max", F.max))]
+    ranges = {r["fold"]: r for r in folds.groupBy("fold").agg(*edges).collect()}  # one row per fold
+    if len(ranges) < 2:
+        raise ValueError("predicting unseen participants needs at least two of them")
+    moments = moments_by(folds, FEATURE_COLUMNS, TARGET, "fold")
+    predicted = baseline = F.lit(None).cast("double")
+    for fold in ranges:
+        others = [f for f in ranges if f != fold]
+        varies = [min(ranges[f][f"min_{c}"] for f in others) < max(ranges[f][f"max_{c}"] for f in others) for c in FEATURE_COLUMNS]
+        fitted = reduce(lambda a, b: a + b, (moments[f] for f in others))
+        model = BayesianRidge(FEATURE_COLUMNS, TARGET).fit_scaled(fitted, np.array(varies))
+        predicted = F.when(F.col("fold") == fold, model.prediction()).otherwise(predicted)
+        baseline = F.when(F.col("fold") == fold, fitted.sy / fitted.n).otherwise(baseline)
+    return folds.withColumns({"predicted": predicted, "baseline": baseline}).groupBy("participant", "fold").agg(
+        F.count(F.lit(1)).alias("recordings"),
+        F.max(TARGET).alias(TARGET),
+        F.avg("predicted").alias("predicted"),
+        F.max("baseline").alias("baseline"),
+    )
+
+
+def unseen_participant_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unseen_predictions_from(
+        recording_features_from_lines(read_gaze_lines(spark, data_dir)), read_questionnaire(spark, data_dir)
+    )
+
+
 def empathy_model_end_to_end(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Split, rank, select, compare and tune on the training split; report and save the final model.
 
