@@ -88,3 +88,20 @@ def test_daily_upsert_resumes_and_is_idempotent(spark, sf_small, tmp_path):
     assert_same(final.drop(columns=["batch_day"]), exp, KEY)
     assert_same(again, final, KEY)
     assert final["batch_day"].notna().all()
+
+
+def test_feature_stream_reads_bad_pupil_text_as_missing(spark, sf_small, tmp_path):
+    # made-up tracker text that is not a number
+    bad = F.when(F.col("line_no") % 7 == 3, "n/a").otherwise(F.col("pupil_left"))
+    lines = read_gaze_lines(spark, sf_small).where("file_name LIKE '%PT-0000101_Recording2.csv' AND NOT contains(file_name, '/')")
+    lines = lines.withColumn("pupil_left", bad)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    # copies alone, then the lines, then nothing but repeats
+    for i, part in enumerate([lines.withColumn("file_name", F.concat(F.lit("archive/"), "file_name")), lines, lines]):
+        part.coalesce(1).write.parquet(f"{landing}/{i}")
+    jobs.start_feature_stream(spark, landing, root, f"{root}/_ckpt").awaitTermination()
+    got = jobs.current_features(spark, root).drop("last_received").toPandas()
+    assert len(got)
+    assert_same(got, recording_features_from_lines(lines).toPandas(), KEY)
+    with pytest.raises(Exception, match="unparseable pupil"):
+        jobs.start_line_ingest(spark, landing, f"{root}-lines", f"{root}-lines/_ckpt").awaitTermination()
