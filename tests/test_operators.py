@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gazelake.functions.columns import duration_period, parse_pupil
 from gazelake.ml.linear import BayesianRidge, LeastSquares, fold_errors_from_moments, moments_by
 from gazelake.ml.validation import regression_error
+from gazelake.operators import sequence
 from gazelake.operators.folds import (
     kfold_assign,
     largest_remainder_quotas,
@@ -17,7 +18,7 @@ from gazelake.operators.folds import (
     stratified_split,
 )
 from gazelake.operators.ranking import dense_position
-from gazelake.operators.sequence import with_earlier
+from gazelake.operators.sequence import ordered_context, with_earlier
 from gazelake.operators.stats import box_stats, correlation_matrix, standardize
 
 
@@ -234,3 +235,13 @@ def test_constant_columns_correlate_with_nothing(spark, partitions):
         else:
             assert r == pytest.approx(want.loc[a, b], abs=1e-6)
     assert len(got) == 25
+
+
+def test_more_lines_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "MOST_TASK_LINES", 500)
+    written = []
+    monkeypatch.setattr(sequence, "written_in_buckets", lambda df, *_: written.append(df) or df)
+    lines = spark.range(20_000).select((F.col("id") % 400).alias("k"), (F.col("id") % 400).cast("string").alias("file"), "id")
+    ordered_context(lines, keys=["k"], majors=["file"], minor="id", state="file")
+    sizes = [r["count"] for r in written[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and len(sizes) > 30 and max(sizes) < 2_000
