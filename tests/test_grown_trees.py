@@ -69,3 +69,18 @@ def test_a_forest_finds_the_feature_that_matters_and_boosting_follows_a_step(spa
     assert len(trees) == 20 and all(r.importances[1] > 0.5 and sum(r.importances) == pytest.approx(1) for r in trees)
     boosted = tree_predictions(df, "y", task, Forest(False, max_depth=3, stages=100)).toPandas()
     assert len(boosted) == 100 and (boosted.prediction - boosted.label).abs().mean() < 0.3
+
+
+@pytest.mark.parametrize("classify", [True, False])
+def test_levels_split_like_nodes(classify):
+    draw = np.random.default_rng(6)
+    x, w = draw.normal(size=(3000, 4)), draw.integers(0, 3, 3000).astype(float)
+    total = x[:, 0] + 2 * x[:, 1] + x[:, 2]
+    y = np.digitize(total, [-2, -1, 0, 1, 2]) if classify else total
+    ranks, how = np.stack([np.unique(c, return_inverse=True)[1] for c in x.T]), Forest(classify, max_depth=3)
+    leaf, gains = grown_trees.grow_by_level(x, ranks, y, w, how, draw)
+    leaves, expected = grown_trees.grow(x, y, w, how, draw)
+    assert sorted(map(tuple, (np.sort(rows) for rows, _ in leaves))) == sorted(tuple(np.flatnonzero(leaf == k)) for k in range(leaf.max() + 1))
+    assert gains == pytest.approx(expected)
+    leaf, _ = grown_trees.grow_by_level(x, ranks, y, w, Forest(classify, per_split=2), draw)
+    assert all(len(set(y[(leaf == k) & (w > 0)])) == 1 for k in range(leaf.max() + 1))
