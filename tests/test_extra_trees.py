@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 
+from gazelake.ml import extra_trees
 from gazelake.ml.extra_trees import ExtraTreesClassifier, _leaf_of
 
 
@@ -38,3 +39,12 @@ def test_forest_structure(spark):
         for node in range(7):
             if model.feat[t, node] < 0:
                 assert model.feat[t, 2 * node + 1] < 0 or 2 * node + 1 >= 15
+
+
+def test_folds_grown_in_tasks_equal_forests_grown_by_passes(spark, monkeypatch):
+    df, _ = _planted(spark, n=200, seed=5)
+    est = ExtraTreesClassifier([f"f{i}" for i in range(5)], "y", trees=120, max_depth=4, max_features=3, seed=1)
+    together = est.cross_val_predict(df, "fold").toPandas().sort_values("f0")
+    monkeypatch.setattr(extra_trees, "GROUP_ROWS", 0)
+    passes = est.cross_val_predict(df, "fold").toPandas().sort_values("f0")
+    assert together.prediction.tolist() == passes.prediction.tolist() and len(together) == 200
