@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gazelake.functions.columns import is_export_file
 from gazelake.plans.features import recording_features_from_lines
 from gazelake.schema import FEATURE_COLUMNS, RECORDING_KEYS
+from gazelake.session import written_once
 from gazelake.streaming.store import _has_files
 
 # Recomputed doubles count as unchanged within this relative tolerance.
@@ -83,7 +84,7 @@ class DailyFeatureTable:
             .distinct()
         )
         upto = ex.filter(F.col("received_at") < day_end).join(touched, RECORDING_KEYS, "left_semi")
-        feats = recording_features_from_lines(upto)
+        feats = recording_features_from_lines(written_once(upto, "touched-lines"))
         prev = self.current(before=d)
         if prev is None:
             changed = feats
