@@ -64,3 +64,11 @@ def test_compacted_tables_hold_the_current_rows(spark, sf_small):
     )
     both = got.merge(days, on=RECORDING_KEYS)
     assert (both["dropped_features"] == both["n"] - 1).all() and (both["batch_day"].astype(str) == both["last"].astype(str).str[:10]).all()
+
+
+def test_heat_maps_sort_only_markers_and_looks(spark, sf_small, monkeypatch):
+    sorted_rows, context = [], viewings.ordered_context
+    monkeypatch.setattr(viewings, "ordered_context", lambda rows, **how: sorted_rows.append(rows) or context(rows, **how))
+    assert viewings.stimulus_heatmap(spark, sf_small).count()
+    (rows,) = sorted_rows
+    assert rows.where("event IS NULL AND cell_x IS NULL").isEmpty() and not {"pupil_left", "gaze_duration", "sensor"} & set(rows.columns)
