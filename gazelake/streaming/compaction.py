@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazelake.plans.features import fixation_events_from_context, recording_aggregates, recording_context, recording_lines
@@ -14,18 +14,28 @@ from gazelake.streaming.store import VersionedTable
 VERSION_KEYS = [*RECORDING_KEYS, "batch_day"]
 
 
-def backfill(lines: DataFrame, root: str) -> tuple[VersionedTable, VersionedTable]:
-    """Feature and event tables as one batch per UTC arrival day would have left them, in one job.
+def recording_states(lines: DataFrame, batches: Column | None = None) -> DataFrame:
+    """Sequence context of each recording as it stood at the end of every UTC day on which lines of it arrived.
 
-    A batch adds a new version of each recording with a line received that day, computed
-    from all its lines up to the day's end. So a line takes part in the versions of its own
-    day and of the recording's later ones.
+    A state has all lines received up to the end of its ``batch_day``. So a line takes part in the states of its own
+    day and of the recording's later ones. ``batches`` may choose among the days.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
     rows = written_once(recording_lines(lines, day.alias("day")), "arrivals")
     days = rows.groupBy(*RECORDING_KEYS, F.col("day").alias("batch_day")).agg(F.count(F.lit(1)).alias("arrived")).drop("arrived")
+    if batches is not None:
+        days = days.where(batches)
     states = rows.join(days, RECORDING_KEYS).where("day <= batch_day").drop("day")
-    context = written_once(recording_context(states, keys=VERSION_KEYS), "recording-states")
+    return recording_context(states, keys=VERSION_KEYS)
+
+
+def backfill(lines: DataFrame, root: str) -> tuple[VersionedTable, VersionedTable]:
+    """Feature and event tables as one batch per UTC arrival day would have left them, in one job.
+
+    A batch adds a new version of each recording with a line received that day, computed
+    from all its lines up to the day's end.
+    """
+    context = written_once(recording_states(lines), "recording-states")
     tables = []
     for name, table in (
         ("features", recording_aggregates(context, VERSION_KEYS).select(*VERSION_KEYS, *FEATURE_COLUMNS)),

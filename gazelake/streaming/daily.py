@@ -3,27 +3,33 @@
 Each UTC calendar day of ``received_at`` is one batch. A batch recomputes,
 from all export lines received up to that day's end, the features of every
 recording with a line received that day, and writes the rows that changed as
-that day's version (``day=<yyyymmdd>/``). Finished days are recorded as marker
-files; a run resumes at the first unfinished day, and rerunning a finished day
-rewrites its version from the state before that day, so it changes nothing.
+that day's version (``day=<yyyymmdd>/``). Days that wait together are computed in
+one job. Finished days are recorded as marker files; a run resumes at the first
+unfinished day, and rerunning a finished day rewrites its version from the state
+before that day, so it changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gazelake.functions.columns import is_export_file
-from gazelake.plans.features import recording_features_from_lines
+from gazelake.plans.features import recording_aggregates
 from gazelake.schema import FEATURE_COLUMNS, RECORDING_KEYS
 from gazelake.session import written_once
+from gazelake.streaming.compaction import VERSION_KEYS, recording_states
 from gazelake.streaming.store import _has_files
 
 # Recomputed doubles count as unchanged within this relative tolerance.
 TOLERANCE = 1e-9
 
+_TYPES = {"participant": "string", "recording": "string", "saccade_count": "bigint", "batch_day": "date", "day": "int"}
+VERSION_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'double')}" for c in [*RECORDING_KEYS, *FEATURE_COLUMNS, "batch_day", "day"])
+
 
 def _utc_day(ts: Column) -> Column:
     """Days since 1970-01-01 of an instant, in UTC."""
@@ -54,13 +60,13 @@ class DailyFeatureTable:
         return f"{self.root}/_done/day={_day_id(d)}"
 
     def finished(self, d: dt.date) -> bool:
-        return _has_files(self.spark, f"{self._marker(d)}/_SUCCESS")
+        return _has_files(self.spark, f"{self._marker(d)}/*")
 
     def versions(self, before: dt.date | None = None) -> DataFrame | None:
         path = f"{self.root}/table"
         if not _has_files(self.spark, path):
             return None
-        df = self.spark.read.parquet(path)
+        df = self.spark.read.schema(VERSION_SCHEMA).parquet(path)
         return df if before is None else df.filter(F.col("day") < _day_id(before))
 
     def current(self, before: dt.date | None = None) -> DataFrame | None:
@@ -71,44 +77,33 @@ class DailyFeatureTable:
         return v.join(latest, [*RECORDING_KEYS, "day"], "left_semi")
 
     def run_day(self, d: dt.date) -> None:
-        day_no = (d - dt.date(1970, 1, 1)).days
-        day_end = F.timestamp_seconds(F.lit((day_no + 1) * 86400))
-        ex = self.lines.filter(is_export_file(F.col("file_name")))
-        touched = (
-            ex.filter(
-                (_utc_day(F.col("received_at")) == day_no)
-                & F.col("participant").isNotNull()
-                & F.col("recording").isNotNull()
-            )
-            .select(*RECORDING_KEYS)
-            .distinct()
-        )
-        upto = ex.filter(F.col("received_at") < day_end).join(touched, RECORDING_KEYS, "left_semi")
-        feats = recording_features_from_lines(written_once(upto, "touched-lines"))
-        prev = self.current(before=d)
-        if prev is None:
-            changed = feats
-        else:
-            p = prev.select(*RECORDING_KEYS, *[F.col(c).alias(f"_p_{c}") for c in FEATURE_COLUMNS], F.lit(True).alias("_had"))
-            j = feats.join(p, RECORDING_KEYS, "left")
-            same = F.lit(True)
-            for c in FEATURE_COLUMNS:
-                same = same & _same(F.col(c).cast("double"), F.col(f"_p_{c}").cast("double"))
-            changed = j.filter(F.col("_had").isNull() | ~same).select(*RECORDING_KEYS, *FEATURE_COLUMNS)
-        out = changed.withColumns({"batch_day": F.date_from_unix_date(F.lit(day_no))})
-        out.write.mode("overwrite").parquet(f"{self.root}/table/day={_day_id(d)}")
-        self.spark.createDataFrame([(_day_id(d),)], "day int").write.mode("overwrite").parquet(self._marker(d))
+        self.run_days([d])
+
+    def run_days(self, days: Sequence[dt.date]) -> None:
+        """Write the versions of several days at once. A row stays out if the recording's version before it is the same."""
+        ids = [_day_id(d) for d in days]
+        context = recording_states(self.lines, F.col("batch_day").isin(list(days)))
+        rows = recording_aggregates(context, VERSION_KEYS).select(*RECORDING_KEYS, *FEATURE_COLUMNS, "batch_day")
+        rows = rows.withColumns({"day": F.date_format("batch_day", "yyyyMMdd").cast("int"), "_new": F.lit(True)})
+        stored = self.versions()
+        if stored is not None:
+            rows = rows.unionByName(stored.where(~F.col("day").isin(ids)).withColumn("_new", F.lit(False)))
+        before = F.lag(F.struct(*FEATURE_COLUMNS)).over(Window.partitionBy(*RECORDING_KEYS).orderBy("day"))
+        same = F.col("_before").isNotNull()
+        for c in FEATURE_COLUMNS:
+            same = same & _same(F.col(c).cast("double"), F.col(f"_before.{c}").cast("double"))
+        changed = written_once(rows.withColumn("_before", before).where(F.col("_new") & ~same).drop("_before", "_new"), "changed-features")
+        days_only = {"partitionOverwriteMode": "dynamic"}  # other days' files stay
+        changed.repartition("day").write.mode("overwrite").options(**days_only).partitionBy("day").parquet(f"{self.root}/table")
+        done = self.spark.createDataFrame([(i, i) for i in ids], "day int, finished int")
+        done.coalesce(1).write.mode("overwrite").options(**days_only).partitionBy("day").parquet(f"{self.root}/_done")
 
     def run_pending(self, until: dt.date | None = None) -> list[dt.date]:
         """Process every unfinished day in order (up to ``until``); returns the days run."""
-        ran = []
-        for d in self.arrival_days():
-            if until is not None and d > until:
-                break
-            if not self.finished(d):
-                self.run_day(d)
-                ran.append(d)
-        return ran
+        days = [d for d in self.arrival_days() if (until is None or d <= until) and not self.finished(d)]
+        if days:
+            self.run_days(days)
+        return days
 
     def table(self) -> DataFrame:
         cur = self.current()

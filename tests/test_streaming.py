@@ -90,6 +90,20 @@ def test_daily_upsert_resumes_and_is_idempotent(spark, sf_small, tmp_path):
     assert final["batch_day"].notna().all()
 
 
+def test_waiting_days_are_computed_together(spark, sf_small, tmp_path, monkeypatch):
+    calls, run_days = [], DailyFeatureTable.run_days
+    monkeypatch.setattr(DailyFeatureTable, "run_days", lambda job, days: calls.append(len(days)) or run_days(job, days))
+    lines = read_gaze_lines(spark, sf_small)
+    days = [r.day for r in lines.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").limit(4).collect()]
+    lines = lines.where(F.to_date("received_at") <= days[-1])
+    together, single = (DailyFeatureTable(spark, lines, str(tmp_path / name)) for name in ("together", "single"))
+    assert together.run_pending() == days and calls == [4]
+    for day in days:
+        single.run_day(day)
+    assert all(single.finished(day) and together.finished(day) for day in days) and together.run_pending() == []
+    assert_same(together.versions().toPandas(), single.versions().toPandas(), [*KEY, "day"])
+
+
 def test_feature_stream_reads_bad_pupil_text_as_missing(spark, sf_small, tmp_path):
     # made-up tracker text that is not a number
     bad = F.when(F.col("line_no") % 7 == 3, "n/a").otherwise(F.col("pupil_left"))
