@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of each document."""
-    return pieces.encoded_documents(docs, piece_model_file())
+    """The piece ids of each document, in its best segmentation."""
+    return pieces.encoded_documents(docs, piece_model_file()).drop("others")
 
 
 STAGES = [

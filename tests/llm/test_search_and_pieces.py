@@ -64,3 +64,14 @@ def test_decoding_gives_every_text_back(spark, model):
     rows = pieces.encoded_documents(df, os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)).orderBy("doc_id").collect()
     assert all(r.restored and r.n_pieces == len(r.ids) for r in rows)
     assert [model.decode(r.ids) for r in rows] == [t or "" for t in texts]
+
+
+def test_the_next_best_segmentations_are_returned(spark, model):
+    texts = ["The quick brown fox\n jumps over ☃ dogs", "", "a"]
+    rows = pieces.encoded_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), queries.piece_model_file(), n=4).orderBy("doc_id").collect()
+    cost = {i: s for i, s in model.pieces.values()} | {i: model.byte_score for i in model.bytes}
+    for text, r in zip(texts, rows):
+        ways = [r.ids, *r.others]
+        assert {model.decode(ids) for ids in ways} == {text} and len({tuple(ids) for ids in ways}) == len(ways)
+        assert [sum(cost[i] for i in ids) for ids in ways] == pytest.approx(r.scores)
+    assert len(rows[0].others) == 3
