@@ -245,3 +245,17 @@ def test_more_lines_make_more_tasks_not_larger_ones(spark, monkeypatch):
     ordered_context(lines, keys=["k"], majors=["file"], minor="id", state="file")
     sizes = [r["count"] for r in written[0].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20_000 and len(sizes) > 30 and max(sizes) < 2_000
+
+
+def test_a_long_recording_is_spread_over_tasks(spark, monkeypatch):
+    shares, save = [], sequence.written_in_buckets
+
+    def written(df, name, buckets):
+        shares.extend(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+        return save(df, name, buckets)
+
+    monkeypatch.setattr(sequence, "written_in_buckets", written)
+    lines = spark.range(250_000).select(F.format_string("%.0s.csv", "id").alias("file"), F.col("id").alias("line"))
+    found = ordered_context(lines, keys=["file"], majors=[], minor="line", with_seq=True)
+    assert found.where("seq = line + 1").count() == sum(shares) == 250_000
+    assert max(shares) < 125_000
