@@ -39,7 +39,7 @@ def landed(spark, sf_small, tmp_path_factory):
 def test_line_ingest_keeps_each_export_line_once(spark, landed, tmp_path):
     raw, landing = landed
     root = str(tmp_path / "out")
-    jobs.start_line_ingest(spark, landing, root, f"{root}/_ckpt").awaitTermination()
+    jobs.start_line_ingest(spark, landing, root, f"{root}/_ckpt", batch_bytes=1).awaitTermination()
     got = jobs.current_lines(spark, root)
     exp = raw.filter(F.col("file_name").endswith(".csv") & ~F.col("file_name").contains("/"))
     assert got.count() == exp.select("file_name", "line_no").distinct().count()
@@ -57,10 +57,10 @@ def test_feature_stream_equals_batch_after_restart(spark, landed, tmp_path):
     os.makedirs(partial)
     for name in sorted(os.listdir(landing))[:2]:
         os.symlink(os.path.join(landing, name), os.path.join(partial, name))
-    jobs.start_feature_stream(spark, partial, root, ckpt).awaitTermination()
+    jobs.start_feature_stream(spark, partial, root, ckpt, batch_bytes=1).awaitTermination()
     for name in sorted(os.listdir(landing))[2:]:
         os.symlink(os.path.join(landing, name), os.path.join(partial, name))
-    jobs.start_feature_stream(spark, partial, root, ckpt).awaitTermination()
+    jobs.start_feature_stream(spark, partial, root, ckpt, batch_bytes=1).awaitTermination()
     got = jobs.current_features(spark, root).drop("last_received").toPandas()
     assert_same(got, recording_features_from_lines(raw).toPandas(), KEY)
 
@@ -68,7 +68,7 @@ def test_feature_stream_equals_batch_after_restart(spark, landed, tmp_path):
 def test_event_stream_equals_batch(spark, landed, tmp_path):
     raw, landing = landed
     root = str(tmp_path / "ev")
-    jobs.start_event_stream(spark, landing, root, f"{root}/_ckpt").awaitTermination()
+    jobs.start_event_stream(spark, landing, root, f"{root}/_ckpt", batch_bytes=1).awaitTermination()
     got = jobs.current_events(spark, root).toPandas()
     assert_same(got, fixation_events_from_lines(raw).toPandas(), ["file_name", "first_line"])
 
@@ -119,3 +119,9 @@ def test_feature_stream_reads_bad_pupil_text_as_missing(spark, sf_small, tmp_pat
     assert_same(got, recording_features_from_lines(lines).toPandas(), KEY)
     with pytest.raises(Exception, match="unparseable pupil"):
         jobs.start_line_ingest(spark, landing, f"{root}-lines", f"{root}-lines/_ckpt").awaitTermination()
+
+
+def test_small_files_that_wait_share_a_batch(spark, landed, tmp_path):
+    root = str(tmp_path / "together")
+    jobs.start_event_stream(spark, landed[1], root, f"{root}/_ckpt").awaitTermination()
+    assert len([name for name in os.listdir(f"{root}/events") if name.startswith("epoch=")]) == 1
