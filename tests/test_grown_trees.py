@@ -84,3 +84,12 @@ def test_levels_split_like_nodes(classify):
     assert gains == pytest.approx(expected)
     leaf, _ = grown_trees.grow_by_level(x, ranks, y, w, Forest(classify, per_split=2), draw)
     assert all(len(set(y[(leaf == k) & (w > 0)])) == 1 for k in range(leaf.max() + 1))
+
+
+def test_a_few_thousand_rows_are_split_by_level(monkeypatch):
+    monkeypatch.setattr(grown_trees, "grow", None)
+    n, draw = 3000, np.random.default_rng(0)
+    x = draw.random((n, 2))
+    rows = pd.DataFrame({"row": range(n), "x": list(x), "label": np.floor(4 * x[:, 0]), "test": np.arange(n) % 3 == 0, "trees": 1})
+    votes = grown_trees._grown(grown_trees.Forest(classify=True), {0: [0, 1]}, np.arange(4.0))((0, 0, 0.0), rows)
+    assert (votes["value"] == votes["label"])[votes["row"] >= 0].mean() > 0.99

@@ -59,6 +59,11 @@ def test_training_table_and_correlations(spark, folder):
     assert_same(corr, duck(lq.FEATURE_CORRELATIONS_SQL, folder), ["col_a", "col_b"], tol=1e-7)
 
 
+def test_features_are_computed_once_for_scaling_and_rows(spark, folder):
+    files = tr.load_training_table(spark, folder).inputFiles()
+    assert files and all("/filled-" in name for name in files)
+
+
 def test_contiguous_folds(spark, folder):
     got = tr.kfold_assignment(spark, folder).toPandas()
     assert_same(got, duck(lq.KFOLD_ASSIGNMENT_SQL, folder), ["k", *KEY])
