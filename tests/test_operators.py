@@ -259,3 +259,20 @@ def test_a_long_recording_is_spread_over_tasks(spark, monkeypatch):
     found = ordered_context(lines, keys=["file"], majors=[], minor="line", with_seq=True)
     assert found.where("seq = line + 1").count() == sum(shares) == 250_000
     assert max(shares) < 125_000
+
+
+def test_lines_are_read_in_small_parts(spark, monkeypatch, tmp_path):
+    path, name = str(tmp_path / "lines"), "spark.sql.files.minPartitionNum"
+    spark.range(0, 40_000, 1, 40).select(F.lit("a.csv").alias("file"), F.col("id").alias("line")).write.parquet(path)
+    lines, parts, save = spark.read.parquet(path), [], sequence.written_in_buckets
+
+    def written(df, name, buckets):
+        parts.append(spark.read.parquet(path).rdd.getNumPartitions())
+        return save(df, name, buckets)
+
+    monkeypatch.setattr(sequence, "written_in_buckets", written)
+    monkeypatch.setattr(sequence, "MOST_TASK_LINES", 500)
+    before = spark.conf.get(name, None), lines.rdd.getNumPartitions()
+    assert ordered_context(lines, keys=["file"], majors=[], minor="line", with_seq=True).where("seq = line + 1").count() == 40_000
+    assert parts[0] >= 20 > before[1]
+    assert (spark.conf.get(name, None), spark.read.parquet(path).rdd.getNumPartitions()) == before
